@@ -17,6 +17,6 @@ def duration_seconds(tokens: Column) -> Column:
     Each token may carry a sign and surrounding spaces. There is no range check
     (``00:95:00`` is 5700); an overflow gives NULL rather than a wrong number.
     """
-    h, m, s = (F.try_cast(tokens[i], "bigint") for i in range(3))
+    h, m, s = (F.try_element_at(tokens, F.lit(i)).try_cast("bigint") for i in (1, 2, 3))
     total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
     return F.when(F.size(tokens) == 3, total)

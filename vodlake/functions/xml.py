@@ -11,9 +11,11 @@ repeated tags; neither gives the first-match semantics the catalog needs.
 
 from __future__ import annotations
 
+import sys
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -23,6 +25,9 @@ CHILD_TAGS = ["externalId", "contentType", "channel", "release", "season", "epis
 # Tags looked up at any depth, the root included, first in document order.
 DESCENDANT_TAGS = ["title", "seriesTitle", "genre", "rating"]
 
+# Ship this module's code with the UDF, so executors need no installed copy of vodlake.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BAD_ENCODING = "bad_encoding"
 MALFORMED_XML = "malformed_xml"
 
@@ -76,9 +81,14 @@ def _parse_documents(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=PARSED_DOC.fieldNames())
 
 
+# Marked non-deterministic so the optimizer never copies the call into a pushed-down
+# filter: each document is parsed exactly once per query.
+_parse_once = _parse_documents.asNondeterministic()
+
+
 def parse_metadata(body: Column) -> Column:
     """Struct of parse results for a binary document body (see :data:`PARSED_DOC`)."""
-    return _parse_documents(body)
+    return _parse_once(body)
 
 
 def field_value(parsed: Column, tag: str) -> Column:

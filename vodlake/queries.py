@@ -10,9 +10,11 @@ DataFrame. Nothing is collected to the driver. Run one from the command line wit
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vodlake.operators import cleanup, rollup
-from vodlake.sources.tables import open_tables, table_row_counts
+from vodlake.functions import ids, text
+from vodlake.operators import catalog, cleanup, rollup
+from vodlake.sources.tables import Tables, open_tables, table_row_counts
 
 # The processed day and run date the job uses when none is given.
 DEFAULT_DAY = "2025-03-15"
@@ -86,3 +88,111 @@ def daily_playbacks(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) ->
     """The day's playbacks with title metadata and watch time."""
     t = open_tables(spark, folder)
     return rollup.daily_playbacks(t.manifests, t.segments, t.title_catalog, day)
+
+
+# ---- ids -----------------------------------------------------------------------------------
+
+def strip_id_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct client and content ids with their two-character prefix removed."""
+    m = open_tables(spark, folder).manifests
+    pairs = m.select(F.lit("client").alias("kind"), F.col("client").alias("raw")).unionByName(
+        m.select(F.lit("contentid").alias("kind"), F.col("contentid").alias("raw"))).distinct()
+    return pairs.withColumn("stripped", ids.strip_id_prefix(F.col("raw")))
+
+
+def channel_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel code inside each requested title id."""
+    req = catalog.requested_ids(open_tables(spark, folder).manifests)
+    return req.withColumn("code", ids.channel_code(F.col("content_id")))
+
+
+def metadata_object_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Object-store location of each requested title's metadata document."""
+    t = open_tables(spark, folder)
+    return catalog.metadata_object_key_table(t.manifests, t.channel_routes)
+
+
+# ---- catalog enrichment ------------------------------------------------------------------
+
+def missing_content_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requested title ids the catalog lacks."""
+    t = open_tables(spark, folder)
+    return catalog.missing_content_ids(t.manifests, t.title_catalog)
+
+
+def manifests_without_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Play requests of any date whose title is not catalogued."""
+    t = open_tables(spark, folder)
+    return catalog.manifests_without_catalog(t.manifests, t.title_catalog)
+
+
+def route_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket and folder of each missing title, by the channel code in its id."""
+    t = open_tables(spark, folder)
+    return catalog.route_content(catalog.missing_content_ids(t.manifests, t.title_catalog),
+                                 t.channel_routes)
+
+
+def fetch_metadata_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata object bytes of each routable missing title."""
+    t = open_tables(spark, folder)
+    missing = catalog.missing_content_ids(t.manifests, t.title_catalog)
+    return catalog.fetch_metadata_objects(missing, t.channel_routes, t.metadata_docs)
+
+
+def decode_utf8(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object body decoded strictly as UTF-8 (NULL when invalid)."""
+    d = open_tables(spark, folder).metadata_docs
+    return d.select("object_key", text.decode_utf8(F.col("body")).alias("text"))
+
+
+def xml_child_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence and text of the root's direct-child fields, per document and tag."""
+    return catalog.xml_child_fields(open_tables(spark, folder).metadata_docs)
+
+
+def xml_first_descendant_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence and text of the first match at any depth, per document and tag."""
+    return catalog.xml_first_descendant_fields(open_tables(spark, folder).metadata_docs)
+
+
+def duration_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's duration text, tokens and seconds."""
+    return catalog.duration_table(open_tables(spark, folder).metadata_docs)
+
+
+def parse_metadata_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every metadata document parsed into catalog fields or a reject reason."""
+    return catalog.parse_metadata_docs(open_tables(spark, folder).metadata_docs)
+
+
+def _candidates(t: Tables) -> DataFrame:
+    missing = catalog.missing_content_ids(t.manifests, t.title_catalog)
+    return catalog.title_candidates(missing, t.channel_routes, t.metadata_docs)
+
+
+def enrich_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows built from the documents of the missing titles that load."""
+    return catalog.loaded_titles(_candidates(open_tables(spark, folder)))
+
+
+def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing titles that cannot load, with the first reason that applies."""
+    return catalog.rejected_titles(_candidates(open_tables(spark, folder)))
+
+
+def loaded_content_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The sorted list of requested ids the catalog load appends."""
+    return catalog.loaded_content_ids(catalog.loaded_titles(_candidates(open_tables(spark, folder))))
+
+
+def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested, catalogued and missing titles per channel code."""
+    t = open_tables(spark, folder)
+    return catalog.catalog_coverage(t.manifests, t.title_catalog, t.channel_routes)
+
+
+def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected missing titles per reason and channel code."""
+    return catalog.reject_reason_summary(
+        catalog.rejected_titles(_candidates(open_tables(spark, folder))))
