@@ -61,7 +61,7 @@ def leading_date(datetime_col: Column) -> Column:
     """The first ten characters as a date when they form a valid YYYY-MM-DD, else NULL."""
     head = F.substring(datetime_col, 1, 10)
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(head, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def leading_minute(datetime_col: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vodlake.functions import ids, text
-from vodlake.operators import catalog, cleanup, rollup
+from vodlake.functions.dates import day_list, run_dates
+from vodlake.operators import approx, catalog, cleanup, quality, reports, rollup
 from vodlake.sources.tables import Tables, open_tables, table_row_counts
 
 # The processed day and run date the job uses when none is given.
@@ -196,3 +197,166 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected missing titles per reason and channel code."""
     return catalog.reject_reason_summary(
         catalog.rejected_titles(_candidates(open_tables(spark, folder))))
+
+
+# ---- monthly reports ---------------------------------------------------------------------
+
+def month_playbacks(spark: SparkSession, folder: str, start: str = MONTH_START,
+                    end: str = MONTH_END) -> DataFrame:
+    """Playbacks of every day from ``start`` to ``end``, each row tagged with its day."""
+    t = open_tables(spark, folder)
+    return rollup.playbacks_for_days(t.manifests, t.segments, t.title_catalog,
+                                     day_list(start, end))
+
+
+def watch_time_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily watch time per title over the month."""
+    return reports.watch_time_by_title(month_playbacks(spark, folder))
+
+
+def watch_time_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily watch time per catalog channel over the month."""
+    return reports.watch_time_by_channel(month_playbacks(spark, folder))
+
+
+def watch_time_by_country_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily watch time per viewer country and device over the month."""
+    return reports.watch_time_by_country_device(month_playbacks(spark, folder))
+
+
+def operator_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Playbacks, distinct viewers and watch time per pay-TV operator and day."""
+    return reports.operator_daily_report(month_playbacks(spark, folder))
+
+
+def series_watch_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch time per series and season over the month."""
+    return reports.series_watch_time(month_playbacks(spark, folder))
+
+
+def genre_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's share of a day's watch time."""
+    return reports.genre_share_by_day(month_playbacks(spark, folder))
+
+
+def top_titles_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most watched titles of each day, ties included."""
+    return reports.top_titles_per_day(month_playbacks(spark, folder))
+
+
+def distinct_viewers_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct viewers and playback rows per title over the month."""
+    return reports.distinct_viewers_per_title(month_playbacks(spark, folder))
+
+
+def title_completion_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Average share of each title's running time its playbacks cover."""
+    return reports.title_completion_rate(month_playbacks(spark, folder))
+
+
+def viewer_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Playbacks, distinct titles and watch time per viewer and day."""
+    return reports.viewer_daily_activity(month_playbacks(spark, folder))
+
+
+def watch_time_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch time per day and hour in which playback started."""
+    return reports.watch_time_by_hour(month_playbacks(spark, folder))
+
+
+def orphan_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's play requests, per device, that never fetched a chunk."""
+    t = open_tables(spark, folder)
+    return reports.orphan_rate_by_day(t.manifests, t.segments, day_list(MONTH_START, MONTH_END))
+
+
+def uncatalogued_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's play requests whose title is not catalogued."""
+    t = open_tables(spark, folder)
+    return reports.uncatalogued_share_by_day(spark, t.manifests, t.title_catalog,
+                                             day_list(MONTH_START, MONTH_END))
+
+
+def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures per day: requests, orphans, playbacks, viewers, watch time."""
+    t = open_tables(spark, folder)
+    days = day_list(MONTH_START, MONTH_END)
+    playbacks = rollup.playbacks_for_days(t.manifests, t.segments, t.title_catalog, days)
+    return reports.daily_kpis(spark, t.manifests, t.segments, playbacks, days)
+
+
+# ---- data quality --------------------------------------------------------------------------
+
+def duplicate_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Session ids sent in more than one play request row."""
+    return quality.duplicate_manifests(open_tables(spark, folder).manifests)
+
+
+def duplicate_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated chunk requests per session id."""
+    return quality.duplicate_segments(open_tables(spark, folder).segments)
+
+
+def catalog_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Title ids with several catalog rows, and whether those rows disagree."""
+    return quality.catalog_duplicates(open_tables(spark, folder).title_catalog)
+
+
+def sessions_crossing_midnight(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose chunk requests fall on a later day than their play request."""
+    t = open_tables(spark, folder)
+    return quality.sessions_crossing_midnight(t.manifests, t.segments)
+
+
+def segments_without_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk requests per day, and those whose session matches no play request."""
+    t = open_tables(spark, folder)
+    return quality.segments_without_manifest(t.manifests, t.segments)
+
+
+def segment_retention_backlog(spark: SparkSession, folder: str,
+                              run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Chunk requests older than the purge day, which a one-day purge leaves behind."""
+    _, _, purge_day = run_dates(run_date)
+    return quality.segment_retention_backlog(open_tables(spark, folder).segments, purge_day)
+
+
+def prefix_collisions(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Playback rows of the day that come out identical to another row."""
+    return quality.prefix_collisions(daily_playbacks(spark, folder, day))
+
+
+def hot_manifest_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 session ids with the most chunk requests, ties included."""
+    return quality.hot_manifest_ids(open_tables(spark, folder).segments)
+
+
+def concurrent_sessions_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sessions and chunk requests per minute."""
+    return quality.concurrent_sessions_per_minute(open_tables(spark, folder).segments)
+
+
+# ---- approximate ---------------------------------------------------------------------------
+
+def approx_distinct_viewers_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct viewers per title over the month."""
+    return approx.approx_distinct_viewers_per_title(month_playbacks(spark, folder))
+
+
+def approx_distinct_sessions_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sessions starting on each day of the month."""
+    return approx.approx_distinct_sessions_per_day(
+        spark, open_tables(spark, folder).manifests, day_list(MONTH_START, MONTH_END))
+
+
+def approx_watch_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of per-request watch time per device."""
+    t = open_tables(spark, folder)
+    return approx.approx_watch_time_percentiles(t.manifests, t.segments,
+                                                day_list(MONTH_START, MONTH_END))
+
+
+def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles drawing at least one percent of the month's play requests."""
+    return approx.approx_top_titles(open_tables(spark, folder).manifests,
+                                    day_list(MONTH_START, MONTH_END))
