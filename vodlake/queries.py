@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from vodlake.functions import ids, text
 from vodlake.functions.dates import day_list, run_dates
 from vodlake.operators import approx, catalog, cleanup, quality, reports, rollup
+from vodlake.plans.daily_job import ABORT_BATCH, KEEP_VALID, DailyJob, RunResult
+from vodlake.plans.store import PlaybackStore
+from vodlake.schemas import PLAYBACK_COLUMNS
 from vodlake.sources.tables import Tables, open_tables, table_row_counts
 
 # The processed day and run date the job uses when none is given.
@@ -360,3 +363,97 @@ def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles drawing at least one percent of the month's play requests."""
     return approx.approx_top_titles(open_tables(spark, folder).manifests,
                                     day_list(MONTH_START, MONTH_END))
+
+
+# ---- the stored daily job ------------------------------------------------------------------
+
+def _new_store(spark: SparkSession, folder: str, name: str) -> tuple[Tables, PlaybackStore]:
+    """A fresh store in the shared working folder, loaded with the delivery's tables."""
+    t = open_tables(spark, folder)
+    store = PlaybackStore.in_workspace(spark, name)
+    store.ingest(t)
+    return t, store
+
+
+def _raise_on_error(result: RunResult) -> RunResult:
+    failed = result.summary.where(F.col("error").isNotNull()).select("error").first()
+    if failed is not None:
+        raise RuntimeError(f"daily job for {result.run_date} failed: {failed['error']}")
+    return result
+
+
+def run_job(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
+            on_error: str = ABORT_BATCH, name: str = "daily-job") -> RunResult:
+    """Load the delivery into a fresh store and run the daily job for ``run_date``."""
+    t, store = _new_store(spark, folder, name)
+    job = DailyJob(store, t.channel_routes, t.metadata_docs, on_error)
+    return _raise_on_error(job.run(run_date))
+
+
+def daily_job(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The whole daily job; one failing title discards the catalog load. Returns the
+    processed day's playbacks as stored."""
+    return run_job(spark, folder, run_date, ABORT_BATCH).playbacks
+
+
+def daily_job_keep_valid_titles(spark: SparkSession, folder: str,
+                                run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The daily job with a per-title catalog load: good titles load, failing ones are
+    kept with their reason. Returns the processed day's playbacks as stored."""
+    return run_job(spark, folder, run_date, KEEP_VALID, "daily-job-keep-valid").playbacks
+
+
+def run_summary(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The summary row of a daily job run (also stored as one JSON text in the run log)."""
+    return run_job(spark, folder, run_date, ABORT_BATCH, "run-summary").summary
+
+
+def backfill_daily_job(spark: SparkSession, folder: str, first_run_date: str = "2025-03-02",
+                       last_run_date: str = "2025-04-01") -> DataFrame:
+    """The daily job for every run date of a range, in order, each on the tables the
+    previous run left; the playbacks of every run, tagged with its run date."""
+    t, store = _new_store(spark, folder, "backfill")
+    job = DailyJob(store, t.channel_routes, t.metadata_docs, ABORT_BATCH)
+    for result in job.backfill(first_run_date, last_run_date):
+        _raise_on_error(result)
+    days = [run_dates(d)[1] for d in day_list(first_run_date, last_run_date)]
+    pb = store.playbacks().where(F.col("day").isin([F.to_date(F.lit(d)) for d in days]))
+    return pb.select(F.date_add("day", 1).alias("run_date"), *PLAYBACK_COLUMNS)
+
+
+def write_playbacks_partition(spark: SparkSession, folder: str,
+                              days: tuple[str, ...] = ("2025-03-14", "2025-03-15",
+                                                       "2025-03-14")) -> DataFrame:
+    """Write daily playbacks into a day-partitioned table, day by day (a repeated day
+    replaces its rows), and read the table back."""
+    t = open_tables(spark, folder)
+    store = PlaybackStore.in_workspace(spark, "playbacks")
+    for day in days:
+        store.write_playbacks(
+            rollup.daily_playbacks(t.manifests, t.segments, t.title_catalog, day), day)
+    return store.playbacks()
+
+
+def append_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the titles the catalog load builds to the stored catalog; the catalog as
+    stored afterwards."""
+    t, store = _new_store(spark, folder, "catalog")
+    store.write_catalog_batch(catalog.loaded_titles(_candidates(t)), "appended")
+    return store.title_catalog()
+
+
+def purge_segments_stored(spark: SparkSession, folder: str,
+                          purge_day: str = DEFAULT_PURGE_DAY) -> DataFrame:
+    """Purge one day from a stored segments table (rewriting only the partitions that can
+    hold it) and read the table back."""
+    _, store = _new_store(spark, folder, "purge")
+    store.purge_segments(purge_day)
+    return store.segments()
+
+
+def delete_orphan_manifests_stored(spark: SparkSession, folder: str,
+                                   day: str = DEFAULT_DAY) -> DataFrame:
+    """Delete the day's orphans from a stored manifests table and read the table back."""
+    _, store = _new_store(spark, folder, "orphans")
+    store.delete_orphan_manifests(day)
+    return store.manifests()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every vodlake job relies on: adaptive execution re-plans joins from runtime
@@ -39,6 +41,10 @@ def workspace_dir(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # A single-machine session has no shared folder to name; use a fresh local one.
+        folder = tempfile.mkdtemp(prefix="vodlake-work-")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
