@@ -49,11 +49,15 @@ def requested_ids(manifests: DataFrame) -> DataFrame:
     return manifests.select(strip_id_prefix(F.col("contentid")).alias("content_id")).distinct()
 
 
+def uncatalogued(ids: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows of ``ids`` (column ``content_id``) equal to no catalog id; NULL is kept."""
+    cat = catalog_ids(catalog)
+    return ids.join(cat, ids["content_id"] == cat["_catalog_id"], "left_anti")
+
+
 def missing_content_ids(manifests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requested ids equal to no catalog id; a NULL id matches nothing and is kept."""
-    ids = catalog_ids(catalog)
-    req = requested_ids(manifests)
-    return req.join(ids, req["content_id"] == ids["_catalog_id"], "left_anti")
+    return uncatalogued(requested_ids(manifests), catalog)
 
 
 def manifests_without_catalog(manifests: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from vodlake.functions.dates import day_list, run_dates
 from vodlake.operators import approx, catalog, cleanup, quality, reports, rollup
 from vodlake.plans.daily_job import ABORT_BATCH, KEEP_VALID, DailyJob, RunResult
 from vodlake.plans.store import PlaybackStore
-from vodlake.schemas import PLAYBACK_COLUMNS
+from vodlake.schemas import MANIFESTS, PLAYBACK_COLUMNS, SEGMENTS
+from vodlake.streaming.jobs import (CatalogEnrichmentStream, RequestsPerMinuteStream,
+                                    WatchSecondsStream, stream_table)
 from vodlake.sources.tables import Tables, open_tables, table_row_counts
 
 # The processed day and run date the job uses when none is given.
@@ -457,3 +459,31 @@ def delete_orphan_manifests_stored(spark: SparkSession, folder: str,
     _, store = _new_store(spark, folder, "orphans")
     store.delete_orphan_manifests(day)
     return store.manifests()
+
+
+# ---- streams -------------------------------------------------------------------------------
+
+def streaming_watch_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch time of every play request, kept current while chunk requests stream in from
+    the delivery's segments files; returns the result once the files are processed."""
+    t = open_tables(spark, folder)
+    job = WatchSecondsStream(spark, PlaybackStore.in_workspace(spark, "watch-stream").root)
+    job.start(stream_table(spark, folder, SEGMENTS, "segments.parquet")).awaitTermination()
+    return job.watch_seconds(t.manifests)
+
+
+def streaming_requests_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk requests per minute, counted as the segments files stream in."""
+    job = RequestsPerMinuteStream(spark,
+                                  PlaybackStore.in_workspace(spark, "minute-stream").root)
+    job.start(stream_table(spark, folder, SEGMENTS, "segments.parquet")).awaitTermination()
+    return job.requests_per_minute()
+
+
+def streaming_catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each missing title tried once as play requests stream in; the titles loaded."""
+    t = open_tables(spark, folder)
+    store = PlaybackStore.in_workspace(spark, "catalog-stream")
+    job = CatalogEnrichmentStream(store, t.title_catalog, t.channel_routes, t.metadata_docs)
+    job.start(stream_table(spark, folder, MANIFESTS, "manifests.parquet")).awaitTermination()
+    return job.loaded()
