@@ -1,14 +1,16 @@
 """Approximate distinct counts, percentiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), merged across
-partitions without shuffling the values themselves. Percentiles use Spark's
-Greenwald-Khanna sketch. The relative standard deviation and the percentile accuracy are
-set well inside the stated error bounds.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``): each task
+builds one small sketch per group, only sketches cross the shuffle, and sketches of days
+can later be merged into months. At small cardinalities the sketch keeps exact hash
+coupons, so small groups come out essentially exact; large ones have a relative standard
+error near 0.8% at the chosen size. Percentiles use Spark's Greenwald-Khanna sketch, with
+an accuracy well inside the stated rank error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vodlake.functions.dates import days_held
@@ -16,21 +18,28 @@ from vodlake.functions.ids import strip_id_prefix
 from vodlake.operators.reports import day_frame, requests_by_day
 from vodlake.operators.rollup import segment_counts, watch_seconds, with_segment_counts
 
-# HLL++ relative standard deviation: 1% keeps a 5% bound beyond five deviations.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers give about 0.8% relative
+# standard error, so a 5% bound lies beyond six deviations.
+HLL_LG_K = 14
 # Percentile sketch accuracy: rank error at most 1/accuracy of the values.
 PERCENTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(col: str) -> Column:
+    """Estimated number of distinct non-NULL values of ``col`` in a group (0 for none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)), F.lit(0)) \
+            .cast("double")
+
+
 def approx_distinct_viewers_per_title(playbacks: DataFrame) -> DataFrame:
     return playbacks.groupBy("contentid").agg(
-        F.approx_count_distinct("client", DISTINCT_RSD).cast("double").alias("viewers_estimate"))
+        distinct_estimate("client").alias("viewers_estimate"))
 
 
 def approx_distinct_sessions_per_day(spark: SparkSession, manifests: DataFrame,
                                      days: list[str]) -> DataFrame:
     per_day = requests_by_day(manifests, days).groupBy("day").agg(
-        F.approx_count_distinct("manifestid", DISTINCT_RSD).alias("_estimate"))
+        distinct_estimate("manifestid").alias("_estimate"))
     return day_frame(spark, days).join(per_day, "day", "left").select(
         "day", F.coalesce(F.col("_estimate"), F.lit(0)).cast("double").alias("sessions_estimate"))
 
