@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vodlake.functions.dates import days_held, holds_day
 from vodlake.functions.ids import strip_id_prefix
 from vodlake.operators.joins import (CATALOG_BROADCAST_ROWS, ID_LIST_BROADCAST_ROWS,
-                                     broadcast_if_bounded)
+                                     broadcast_if_bounded, has_at_most)
 from vodlake.schemas import CATALOG_VALUE_COLUMNS
 
 # Manifest columns a playback group is keyed on, raw (prefixes still on).
@@ -41,9 +41,12 @@ def segment_counts(segments: DataFrame, only_ids: DataFrame | None = None) -> Da
     """
     rows = segments.select("manifestid").where(F.col("manifestid").isNotNull())
     if only_ids is not None:
-        ids = only_ids.select("manifestid").where(F.col("manifestid").isNotNull()).distinct()
-        rows = rows.join(broadcast_if_bounded(ids, ID_LIST_BROADCAST_ROWS), "manifestid",
-                         "left_semi")
+        wanted = only_ids.select("manifestid").where(F.col("manifestid").isNotNull())
+        # Bounding the rows bounds their distinct ids, and the check stops reading early.
+        ids = wanted.distinct()
+        if has_at_most(wanted, ID_LIST_BROADCAST_ROWS):
+            ids = F.broadcast(ids)
+        rows = rows.join(ids, "manifestid", "left_semi")
     return rows.groupBy("manifestid").agg(F.count(F.lit(1)).alias("segments"))
 
 
