@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from vodlake.functions import ids, text
 from vodlake.functions.dates import day_list, run_dates
-from vodlake.operators import approx, catalog, cleanup, quality, reports, rollup
+from vodlake.operators import (approx, catalog, cleanup, clusters, forecast, quality, reports,
+                               rollup)
 from vodlake.plans.daily_job import ABORT_BATCH, KEEP_VALID, DailyJob, RunResult
 from vodlake.plans.store import PlaybackStore
 from vodlake.schemas import MANIFESTS, PLAYBACK_COLUMNS, SEGMENTS
@@ -487,3 +488,17 @@ def streaming_catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     job = CatalogEnrichmentStream(store, t.title_catalog, t.channel_routes, t.metadata_docs)
     job.start(stream_table(spark, folder, MANIFESTS, "manifests.parquet")).awaitTermination()
     return job.loaded()
+
+
+# ---- forecasting and segmentation ----------------------------------------------------------
+
+def title_demand_forecast(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
+    """Plays and watch time per title for the week after the month, from a linear trend
+    and day-of-week offsets fitted to the month's daily playbacks."""
+    return forecast.title_demand_forecast(spark, month_playbacks(spark, folder), MONTH_START,
+                                          MONTH_END, horizon)
+
+
+def viewer_taste_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Viewers grouped by the genres and channels they watch over the month."""
+    return clusters.viewer_taste_clusters(month_playbacks(spark, folder), k)
