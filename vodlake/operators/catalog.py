@@ -41,7 +41,7 @@ def catalog_ids(catalog: DataFrame) -> DataFrame:
     """Distinct non-NULL catalog ids as ``_catalog_id``, broadcast when proven small."""
     ids = catalog.select(F.col("contentid").alias("_catalog_id")) \
                  .where(F.col("_catalog_id").isNotNull()).distinct()
-    return broadcast_if_bounded(ids, CATALOG_BROADCAST_ROWS)
+    return broadcast_if_bounded(ids, CATALOG_BROADCAST_ROWS, source=catalog)
 
 
 def requested_ids(manifests: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def manifests_without_catalog(manifests: DataFrame, catalog: DataFrame) -> DataF
 
 
 def routes_side(routes: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(routes.select("code", "bucket", "folder"), ROUTES_BROADCAST_ROWS)
+    return broadcast_if_bounded(routes.select("code", "bucket", "folder"), ROUTES_BROADCAST_ROWS,
+                                source=routes)
 
 
 def route_content(missing: DataFrame, routes: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def fetch_from_table(locations: DataFrame, docs: DataFrame) -> DataFrame:
     keys = locations.select("bucket", "object_key") \
                     .where(F.col("bucket").isNotNull() & F.col("object_key").isNotNull()).distinct()
     bodies = docs.select("bucket", "object_key", "body") \
-                 .join(broadcast_if_bounded(keys, ID_LIST_BROADCAST_ROWS),
+                 .join(broadcast_if_bounded(keys, ID_LIST_BROADCAST_ROWS, source=locations),
                        ["bucket", "object_key"], "inner")
     return locations.join(bodies, ["bucket", "object_key"], "left")
 

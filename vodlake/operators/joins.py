@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,28 @@ CATALOG_BROADCAST_ROWS = 250_000
 ID_LIST_BROADCAST_ROWS = 2_000_000
 ROUTES_BROADCAST_ROWS = 10_000
 
+# Results of bound checks, per DataFrame object: a frame reused across queries (such as
+# a fixed routing table handed to every run of a job) is counted once.
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    known = _CHECKED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``.
+def broadcast_if_bounded(df: DataFrame, max_rows: int, source: DataFrame | None = None
+                         ) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven to hold at most ``max_rows`` rows.
 
+    ``source`` is a frame ``df`` derives from without adding rows (a projection, filter or
+    distinct of it); bounding the source bounds ``df``, and the source's check is shared.
     Otherwise the side is returned unmarked and Spark chooses a shuffle join (adaptive
     execution still broadcasts it if the runtime size turns out small, and splits skewed
     partitions when it does not).
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if has_at_most(source if source is not None else df, max_rows) \
+        else df

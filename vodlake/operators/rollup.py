@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vodlake.functions.dates import days_held, holds_day
 from vodlake.functions.ids import strip_id_prefix
 from vodlake.operators.joins import (CATALOG_BROADCAST_ROWS, ID_LIST_BROADCAST_ROWS,
-                                     broadcast_if_bounded, has_at_most)
+                                     broadcast_if_bounded)
 from vodlake.schemas import CATALOG_VALUE_COLUMNS
 
 # Manifest columns a playback group is keyed on, raw (prefixes still on).
@@ -43,9 +43,7 @@ def segment_counts(segments: DataFrame, only_ids: DataFrame | None = None) -> Da
     if only_ids is not None:
         wanted = only_ids.select("manifestid").where(F.col("manifestid").isNotNull())
         # Bounding the rows bounds their distinct ids, and the check stops reading early.
-        ids = wanted.distinct()
-        if has_at_most(wanted, ID_LIST_BROADCAST_ROWS):
-            ids = F.broadcast(ids)
+        ids = broadcast_if_bounded(wanted.distinct(), ID_LIST_BROADCAST_ROWS, source=wanted)
         rows = rows.join(ids, "manifestid", "left_semi")
     return rows.groupBy("manifestid").agg(F.count(F.lit(1)).alias("segments"))
 
@@ -72,7 +70,7 @@ def catalog_side(catalog: DataFrame) -> DataFrame:
     """
     side = catalog.select(F.col("contentid").alias("_catalog_id"), *CATALOG_VALUE_COLUMNS) \
                   .where(F.col("_catalog_id").isNotNull())
-    return broadcast_if_bounded(side, CATALOG_BROADCAST_ROWS)
+    return broadcast_if_bounded(side, CATALOG_BROADCAST_ROWS, source=catalog)
 
 
 def rollup(manifests: DataFrame, counts: DataFrame, catalog: DataFrame,

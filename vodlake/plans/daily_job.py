@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vodlake.functions.dates import day_list, holds_day, run_dates
+from vodlake.functions.dates import day_list, holds_day_strict, run_dates
 from vodlake.operators import catalog, cleanup, rollup
-from vodlake.plans.store import MULTI_DAY, PlaybackStore, committed, path_exists
+from vodlake.plans.store import MULTI_DAY, PlaybackStore, committed, list_dirs, path_exists
 from vodlake.schemas import (CATALOG_COLUMNS, CATALOG_ROWS, MANIFESTS, PLAYBACKS, RUN_SUMMARY,
                              SEGMENTS)
 
@@ -57,10 +57,6 @@ class RunResult:
     resumed: bool        # True when the date was already done and nothing ran
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
-
-
 def _write_observed(df: DataFrame, path: str, name: str) -> int:
     """Write ``df`` to ``path`` (replacing it) and return the number of rows written."""
     obs = Observation(name)
@@ -99,9 +95,14 @@ class DailyJob:
     def is_done(self, run_date: str) -> bool:
         return committed(self.spark, self._run_log_path(run_date))
 
+    def finished_dates(self) -> list[str]:
+        """Run dates with a run-log entry, read from the folder names (no Spark job)."""
+        names = list_dirs(self.spark, self.store.path("run_log"))
+        return sorted(n.split("=", 1)[1] for n in names if n.startswith("run=")
+                      and committed(self.spark, self.store.path("run_log", n)))
+
     def _check_order(self, run_date: str) -> None:
-        later = self.run_log().where(F.col("run_date") > F.to_date(F.lit(run_date))).limit(1)
-        if later.count() > 0:
+        if any(d > run_date for d in self.finished_dates()):
             raise RunOrderError(
                 f"run date {run_date} precedes a finished run; its segments may be purged")
 
@@ -120,22 +121,26 @@ class DailyJob:
         # (1) Purge: only the purge day's partition and the multi-day partition can hold it.
         segments = st.segments_partitioned()
         seg_affected = segments.where(F.col("day_key").isin(*keys_r))
-        seg_rows = _count(seg_affected)
-        seg_kept = _write_observed(
-            cleanup.purge_segments(seg_affected, purge_day),
-            self._staged(run_date, "segments"), "segments_kept")
+        purge = Observation("purge")
+        seg_affected.observe(purge, F.count_if(holds_day_strict(F.col("datetime"), purge_day))
+                             .alias("removed")) \
+            .where(~holds_day_strict(F.col("datetime"), purge_day)) \
+            .write.mode("overwrite").parquet(self._staged(run_date, "segments"))
         segments_after = segments.where(~F.col("day_key").isin(*keys_r)).unionByName(
             self._read_staged(run_date, "segments", _STAGED_SEGMENTS))
 
         # (2) Orphan delete, against the purged segments of every date.
         manifests = st.manifests_partitioned()
         man_affected = manifests.where(F.col("day_key").isin(*keys_p))
-        found = _count(man_affected.where(holds_day(F.col("datetime"), processed_day)))
-        man_rows = _count(man_affected)
-        man_kept = _write_observed(
-            cleanup.delete_orphan_manifests(man_affected, segments_after.select(
-                "manifestid", "datetime"), processed_day),
-            self._staged(run_date, "manifests"), "manifests_kept")
+        found = Observation("found")
+        kept = Observation("kept")
+        observed = man_affected.observe(
+            found, F.count(F.lit(1)).alias("rows"),
+            F.count_if(holds_day_strict(F.col("datetime"), processed_day)).alias("found"))
+        cleanup.without_orphans(observed, segments_after.select("manifestid", "datetime"),
+                                processed_day) \
+            .observe(kept, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("overwrite").parquet(self._staged(run_date, "manifests"))
         day_manifests = self._read_staged(run_date, "manifests", _STAGED_MANIFESTS)
         manifests_after = manifests.where(~F.col("day_key").isin(*keys_p)) \
                                    .unionByName(day_manifests)
@@ -143,17 +148,20 @@ class DailyJob:
         # (3) Catalog load: every missing title is fetched and parsed once, here.
         cat_live = st.title_catalog()
         missing = catalog.missing_content_ids(manifests_after.drop("day_key"), cat_live)
-        _write_observed(catalog.title_candidates(missing, self.routes, self.docs),
-                        self._staged(run_date, "candidates"), "candidates")
+        tried = Observation("tried")
+        catalog.title_candidates(missing, self.routes, self.docs) \
+            .observe(tried, F.count(F.lit(1)).alias("missing"),
+                     F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")) \
+            .write.mode("overwrite").parquet(self._staged(run_date, "candidates"))
         candidates = self._read_staged(run_date, "candidates", _CANDIDATES)
-        counts = candidates.agg(F.count(F.lit(1)).alias("missing"),
-                                F.count_if(F.col("reject_reason").isNotNull())
-                                 .alias("rejected")).first()
+        counts = tried.get
         loaded = catalog.loaded_titles(candidates)
         if self.on_error == ABORT_BATCH and counts["rejected"] > 0:
             loaded = loaded.where(F.lit(False))
         n_loaded = _write_observed(loaded, self._staged(run_date, "catalog_batch"), "loaded")
         batch = self._read_staged(run_date, "catalog_batch", CATALOG_ROWS)
+        seg_removed = purge.get["removed"]
+        man_found, man_rows, man_kept = found.get["found"], found.get["rows"], kept.get["rows"]
 
         # (4) Playbacks of the processed day: only the staged partitions can hold it.
         catalog_after = cat_live.unionByName(batch.select(*CATALOG_COLUMNS))
@@ -166,8 +174,8 @@ class DailyJob:
         # The staged summary is written last: its presence marks this phase complete.
         summary = catalog.loaded_content_ids(batch).select(
             F.to_date(F.lit(run_date)).alias("run_date"),
-            F.lit(seg_rows - seg_kept).cast("bigint").alias("segments_purged"),
-            F.lit(found).cast("bigint").alias("manifests_found"),
+            F.lit(seg_removed).cast("bigint").alias("segments_purged"),
+            F.lit(man_found).cast("bigint").alias("manifests_found"),
             F.lit(man_rows - man_kept).cast("bigint").alias("manifests_deleted"),
             F.lit(counts["missing"]).cast("bigint").alias("missing_titles"),
             F.lit(n_loaded).cast("bigint").alias("catalog_loaded"),
