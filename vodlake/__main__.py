@@ -23,7 +23,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--param", action="append", default=[])
     args = parser.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {k: int(v) if v.isdigit() else v
+              for k, v in (p.split("=", 1) for p in args.param)}
     spark = build_session()
     df = getattr(queries, args.query)(spark, args.folder, **params)
     if args.out:

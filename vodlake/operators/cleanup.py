@@ -68,12 +68,3 @@ def purge_segments(segments: DataFrame, purge_day: str) -> DataFrame:
     """
     return segments.where(~holds_day_strict(F.col("datetime"), purge_day))
 
-
-def without_orphans(manifests: DataFrame, segments: DataFrame, day: str) -> DataFrame:
-    """:func:`delete_orphan_manifests` as one flagged join, for inputs that are mostly the
-    day's rows (such as the day's stored partitions): every row meets the segment ids once."""
-    ids = segment_session_ids(segments).withColumn("_has_chunks", F.lit(True))
-    flagged = manifests.join(ids, "manifestid", "left")
-    orphan = (holds_day_strict(F.col("datetime"), day) & F.col("manifestid").isNotNull()
-              & F.col("_has_chunks").isNull())
-    return flagged.where(~orphan).select(*manifests.columns)

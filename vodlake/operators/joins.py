@@ -7,6 +7,8 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vodlake.sources.tables import source_version
+
 # Row bounds under which a side is shipped to every executor instead of shuffled.
 # Catalog rows are a few hundred bytes, so the default stays well under 100 MB.
 CATALOG_BROADCAST_ROWS = 250_000
@@ -18,8 +20,22 @@ ROUTES_BROADCAST_ROWS = 10_000
 _CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
+# Results for unchanged stored tables, by (path, modification time, bound).
+_CHECKED_VERSIONS: dict[tuple[str, int, int], bool] = {}
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1.
+
+    A table frame read by :func:`vodlake.sources.tables.read_table` is checked once per
+    stored version of the table.
+    """
+    version = source_version(df)
+    if version is not None:
+        key = (*version, max_rows)
+        if key not in _CHECKED_VERSIONS:
+            _CHECKED_VERSIONS[key] = df.limit(max_rows + 1).count() <= max_rows
+        return _CHECKED_VERSIONS[key]
     known = _CHECKED.setdefault(df, {})
     if max_rows not in known:
         known[max_rows] = df.limit(max_rows + 1).count() <= max_rows

@@ -25,10 +25,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vodlake.functions.dates import day_list, holds_day_strict, run_dates
-from vodlake.operators import catalog, cleanup, rollup
+from vodlake.operators import catalog, rollup
 from vodlake.plans.store import MULTI_DAY, PlaybackStore, committed, list_dirs, path_exists
 from vodlake.schemas import (CATALOG_COLUMNS, CATALOG_ROWS, MANIFESTS, PLAYBACKS, RUN_SUMMARY,
                              SEGMENTS)
@@ -41,6 +41,8 @@ _STAGED_SEGMENTS = StructType([*SEGMENTS.fields, _DAY_KEY])
 _STAGED_MANIFESTS = StructType([*MANIFESTS.fields, _DAY_KEY])
 _CANDIDATES = StructType([CATALOG_ROWS.fields[0], StructField("reject_reason", StringType()),
                           *CATALOG_ROWS.fields[1:]])
+_DAY_COUNTS = StructType([StructField("manifestid", StringType(), True),
+                          StructField("segments", LongType(), True)])
 _RUN_LOG = StructType([*RUN_SUMMARY.fields, StructField("summary_json", StringType(), True)])
 
 
@@ -129,16 +131,25 @@ class DailyJob:
         segments_after = segments.where(~F.col("day_key").isin(*keys_r)).unionByName(
             self._read_staged(run_date, "segments", _STAGED_SEGMENTS))
 
-        # (2) Orphan delete, against the purged segments of every date.
+        # (2) Orphan delete. The day's sessions are counted once against the purged segments
+        # of every date (one scan of the segment ids); the counts serve both the delete
+        # and the rollup in step (4).
         manifests = st.manifests_partitioned()
         man_affected = manifests.where(F.col("day_key").isin(*keys_p))
+        day_rows = man_affected.where(holds_day_strict(F.col("datetime"), processed_day))
+        rollup.segment_counts(segments_after.select("manifestid", "datetime"),
+                              only_ids=day_rows) \
+            .write.mode("overwrite").parquet(self._staged(run_date, "day_counts"))
+        day_counts = self._read_staged(run_date, "day_counts", _DAY_COUNTS)
         found = Observation("found")
         kept = Observation("kept")
         observed = man_affected.observe(
             found, F.count(F.lit(1)).alias("rows"),
             F.count_if(holds_day_strict(F.col("datetime"), processed_day)).alias("found"))
-        cleanup.without_orphans(observed, segments_after.select("manifestid", "datetime"),
-                                processed_day) \
+        flagged = observed.join(day_counts, "manifestid", "left")
+        orphan = (holds_day_strict(F.col("datetime"), processed_day)
+                  & F.col("manifestid").isNotNull() & F.col("segments").isNull())
+        flagged.where(~orphan).select(*man_affected.columns) \
             .observe(kept, F.count(F.lit(1)).alias("rows")) \
             .write.mode("overwrite").parquet(self._staged(run_date, "manifests"))
         day_manifests = self._read_staged(run_date, "manifests", _STAGED_MANIFESTS)
@@ -165,9 +176,9 @@ class DailyJob:
 
         # (4) Playbacks of the processed day: only the staged partitions can hold it.
         catalog_after = cat_live.unionByName(batch.select(*CATALOG_COLUMNS))
-        playbacks = rollup.daily_playbacks(day_manifests.drop("day_key"),
-                                           segments_after.select("manifestid", "datetime"),
-                                           catalog_after, processed_day)
+        day_requests = day_manifests.drop("day_key") \
+                                    .where(holds_day_strict(F.col("datetime"), processed_day))
+        playbacks = rollup.rollup(day_requests, day_counts, catalog_after)
         n_playbacks = _write_observed(playbacks, self._staged(run_date, "playbacks"),
                                       "playbacks")
 

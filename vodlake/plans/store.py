@@ -161,9 +161,12 @@ class PlaybackStore:
         rows.select(*CATALOG_COLUMNS).write.mode("overwrite") \
             .parquet(self.path("title_catalog", f"batch={batch}"))
 
-    def write_playbacks(self, rows: DataFrame, day: str) -> None:
-        """Store the playbacks of ``day``, replacing whatever that day held."""
-        rows.select(*PLAYBACK_COLUMNS).write.mode("overwrite") \
+    def write_playbacks(self, rows: DataFrame, day: str, mode: str = "overwrite") -> None:
+        """Store the playbacks of ``day``, replacing whatever that day held; with
+        ``mode="append"`` the rows are added to the day instead."""
+        if mode not in ("overwrite", "append"):
+            raise ValueError("mode must be 'overwrite' or 'append'")
+        rows.select(*PLAYBACK_COLUMNS).write.mode(mode) \
             .parquet(self.path("playbacks", f"day={day}"))
 
     def write_rejects(self, rows: DataFrame, run_date: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,43 @@ def check_schema(name: str, actual: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Paths whose footer schema matched the declared one, with the modification time seen.
+_VALIDATED: dict[tuple[str, str], int] = {}
+# The stored version (path, modification time) each table frame was read from.
+_SOURCE_VERSION: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Last modification time of ``path`` (a file or folder) on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def source_version(df: DataFrame) -> tuple[str, int] | None:
+    """The stored version a frame returned by :func:`read_table` was read from."""
+    return _SOURCE_VERSION.get(df)
+
+
 def read_table(spark: SparkSession, path: str, declared: StructType, name: str = "") -> DataFrame:
     """Read a Parquet table, check it against ``declared`` and keep the declared columns.
 
     The schema comes from the files' footers, never inferred from values, and rows are
-    kept as stored: repeats, NULLs and text unchanged.
+    kept as stored: repeats, NULLs and text unchanged. A path already checked at the same
+    modification time is read with the declared schema directly.
     """
-    df = spark.read.parquet(path)
-    check_schema(name or path, df.schema, declared)
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    mtime = modification_time(spark, path)
+    key = (path, declared.json())
+    if _VALIDATED.get(key) == mtime:
+        df = spark.read.schema(declared).parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        check_schema(name or path, df.schema, declared)
+        _VALIDATED[key] = mtime
+    out = df.select(*[F.col(f.name) for f in declared.fields])
+    _SOURCE_VERSION[out] = (path, mtime)
+    return out
 
 
 @dataclass
