@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several operators return.
+"""Plain SQL (DuckDB dialect) stating what several operators return.
 
 Each constant is a plain, unoptimised formulation over views named after the raw tables
 (``manifests``, ``segments``, ``title_catalog``, ``metadata_docs``, ``channel_routes``).

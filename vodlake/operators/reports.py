@@ -14,6 +14,7 @@ from vodlake.functions.dates import days_held, start_hour
 from vodlake.functions.ids import strip_id_prefix
 from vodlake.operators.catalog import catalog_ids
 from vodlake.operators.cleanup import segment_session_ids
+from vodlake.operators.rollup import rollup, segment_counts
 
 
 def day_frame(spark: SparkSession, days: list[str]) -> DataFrame:
@@ -30,9 +31,17 @@ def requests_by_day(manifests: DataFrame, days: list[str]) -> DataFrame:
             .withColumn("day", F.to_date("day")))
 
 
-def with_orphan_flag(requests: DataFrame, segments: DataFrame) -> DataFrame:
-    """Adds ``_orphan``: a non-NULL id that no chunk request of any date carries."""
-    seg = segment_session_ids(segments).withColumn("_has_chunks", F.lit(True))
+def with_orphan_flag(requests: DataFrame, segments: DataFrame | None = None,
+                     counts: DataFrame | None = None) -> DataFrame:
+    """Adds ``_orphan``: a non-NULL id that no chunk request of any date carries.
+
+    Pass per-session ``counts`` (from :func:`vodlake.operators.rollup.segment_counts`)
+    instead of ``segments`` to reuse an aggregation another part of the query needs.
+    """
+    if counts is not None:
+        seg = counts.select("manifestid", F.lit(True).alias("_has_chunks"))
+    else:
+        seg = segment_session_ids(segments).withColumn("_has_chunks", F.lit(True))
     joined = requests.join(seg, "manifestid", "left")
     return joined.withColumn(
         "_orphan", F.col("manifestid").isNotNull() & F.col("_has_chunks").isNull())
@@ -140,9 +149,16 @@ def uncatalogued_share_by_day(spark: SparkSession, manifests: DataFrame, catalog
 
 
 def daily_kpis(spark: SparkSession, manifests: DataFrame, segments: DataFrame,
-               playbacks: DataFrame, days: list[str]) -> DataFrame:
-    """Requests, orphans, playback rows, viewers and watch time for every day of ``days``."""
-    flagged = with_orphan_flag(requests_by_day(manifests, days), segments)
+               catalog: DataFrame, days: list[str]) -> DataFrame:
+    """Requests, orphans, playback rows, viewers and watch time for every day of ``days``.
+
+    The chunk count per session is aggregated once and serves both the orphan flags and
+    the playback rollup.
+    """
+    counts = segment_counts(segments)
+    requests = requests_by_day(manifests, days)
+    flagged = with_orphan_flag(requests, counts=counts)
+    playbacks = rollup(requests, counts, catalog, leading_keys=["day"])
     reqs = flagged.groupBy("day").agg(F.count(F.lit(1)).alias("requests"),
                                       F.count_if(F.col("_orphan")).alias("orphans"))
     plays = playbacks.groupBy("day").agg(_rows(), F.count_distinct("client").alias("viewers"),

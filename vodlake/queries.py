@@ -286,9 +286,8 @@ def uncatalogued_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures per day: requests, orphans, playbacks, viewers, watch time."""
     t = open_tables(spark, folder)
-    days = day_list(MONTH_START, MONTH_END)
-    playbacks = rollup.playbacks_for_days(t.manifests, t.segments, t.title_catalog, days)
-    return reports.daily_kpis(spark, t.manifests, t.segments, playbacks, days)
+    return reports.daily_kpis(spark, t.manifests, t.segments, t.title_catalog,
+                              day_list(MONTH_START, MONTH_END))
 
 
 # ---- data quality --------------------------------------------------------------------------
