@@ -57,24 +57,52 @@ def days_held(datetime_col: Column, days: list[str]) -> Column:
     return F.array_intersect(found, F.array(*[F.lit(d) for d in days]))
 
 
+_YMD = r"[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
+
+
+def _day_fits_month(text: Column) -> Column:
+    """For text starting ``YYYY-MM-DD`` with a valid month: the day exists in that month
+    (Gregorian leap years), by integer arithmetic alone."""
+    year = F.substring(text, 1, 4).cast("int")
+    month = F.substring(text, 6, 2).cast("int")
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days = (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+            .when(month.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
+    return F.substring(text, 9, 2).cast("int") <= days
+
+
+def valid_date_text(text: Column) -> Column:
+    """True when the text is exactly a valid calendar date ``YYYY-MM-DD`` (integer checks
+    only, no date parsing)."""
+    return F.when(text.rlike(f"^{_YMD}$"), _day_fits_month(text)).otherwise(F.lit(False))
+
+
 def leading_date(datetime_col: Column) -> Column:
     """The first ten characters as a date when they form a valid YYYY-MM-DD, else NULL."""
     head = F.substring(datetime_col, 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(valid_date_text(head), F.to_date(head, "yyyy-MM-dd"))
+
+
+def minute_text(datetime_col: Column) -> Column:
+    """The first sixteen characters with a 'T' at position 11 read as a space (not yet
+    validated; see :func:`valid_minute`)."""
+    head = F.substring(datetime_col, 1, 16)
+    sep = F.substring(head, 11, 1)
+    return F.concat(F.substring(head, 1, 10), F.when(sep == "T", F.lit(" ")).otherwise(sep),
+                    F.substring(head, 12, 5))
+
+
+def valid_minute(minute: Column) -> Column:
+    """True when the text is exactly a valid time ``YYYY-MM-DD HH:MM``."""
+    return F.when(minute.rlike(f"^{_YMD} ([01][0-9]|2[0-3]):[0-5][0-9]$"),
+                  _day_fits_month(minute)).otherwise(F.lit(False))
 
 
 def leading_minute(datetime_col: Column) -> Column:
     """``YYYY-MM-DD HH:MM`` from the first sixteen characters, a 'T' at position 11
     read as a space; NULL unless they form a valid time."""
-    head = F.substring(datetime_col, 1, 16)
-    sep = F.substring(head, 11, 1)
-    minute = F.concat(F.substring(head, 1, 10),
-                      F.when(sep == "T", F.lit(" ")).otherwise(sep),
-                      F.substring(head, 12, 5))
-    valid = (minute.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$")
-             & F.try_to_timestamp(minute, F.lit("yyyy-MM-dd HH:mm")).isNotNull())
-    return F.when(valid, minute)
+    minute = minute_text(datetime_col)
+    return F.when(valid_minute(minute), minute)
 
 
 def start_hour(datetime_col: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from vodlake.functions.dates import leading_minute
+from vodlake.functions.dates import minute_text, valid_minute
 from vodlake.functions.ids import strip_id_prefix
 from vodlake.operators import catalog
 from vodlake.operators.rollup import watch_seconds, with_segment_counts
@@ -114,13 +114,14 @@ class RequestsPerMinuteStream:
         self.checkpoint = f"{self.root}/_checkpoints/requests_per_minute"
 
     def _handle(self, batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.updates}/epoch={epoch}")
+        # Validity is a function of the minute text, so it is tested on the changed groups.
+        valid = batch.where(F.col("minute").isNotNull() & valid_minute(F.col("minute")))
+        valid.write.mode("overwrite").parquet(f"{self.updates}/epoch={epoch}")
 
     def start(self, segments_stream: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
         per_minute = (segments_stream
-                      .select(leading_minute(F.col("datetime")).alias("minute"))
-                      .where(F.col("minute").isNotNull())
+                      .select(minute_text(F.col("datetime")).alias("minute"))
                       .groupBy("minute").agg(F.count(F.lit(1)).alias("requests")))
         writer = per_minute.writeStream.outputMode("update").foreachBatch(self._handle) \
                            .option("checkpointLocation", self.checkpoint)
