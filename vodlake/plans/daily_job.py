@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -202,17 +203,25 @@ class DailyJob:
     def _publish(self, run_date: str, processed_day: str, purge_day: str,
                  started: float) -> None:
         st = self.store
-        st.replace_day_partitions("segments",
-                                  self._read_staged(run_date, "segments", _STAGED_SEGMENTS),
-                                  [purge_day, MULTI_DAY])
-        st.replace_day_partitions("manifests",
-                                  self._read_staged(run_date, "manifests", _STAGED_MANIFESTS),
-                                  [processed_day, MULTI_DAY])
-        st.write_catalog_batch(self._read_staged(run_date, "catalog_batch", CATALOG_ROWS),
-                               f"run-{run_date}")
-        st.write_rejects(catalog.rejected_titles(
-            self._read_staged(run_date, "candidates", _CANDIDATES)), run_date)
-        st.write_playbacks(self._read_staged(run_date, "playbacks", PLAYBACKS), processed_day)
+        steps = [
+            lambda: st.replace_day_partitions(
+                "segments", self._read_staged(run_date, "segments", _STAGED_SEGMENTS),
+                [purge_day, MULTI_DAY]),
+            lambda: st.replace_day_partitions(
+                "manifests", self._read_staged(run_date, "manifests", _STAGED_MANIFESTS),
+                [processed_day, MULTI_DAY]),
+            lambda: st.write_catalog_batch(
+                self._read_staged(run_date, "catalog_batch", CATALOG_ROWS), f"run-{run_date}"),
+            lambda: st.write_rejects(catalog.rejected_titles(
+                self._read_staged(run_date, "candidates", _CANDIDATES)), run_date),
+            lambda: st.write_playbacks(
+                self._read_staged(run_date, "playbacks", PLAYBACKS), processed_day),
+        ]
+        # The copies touch separate folders, so they run as concurrent Spark jobs; the
+        # run-log entry that marks the run done is written only after all of them.
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for future in [pool.submit(step) for step in steps]:
+                future.result()
         summary = self._read_staged(run_date, "summary", RUN_SUMMARY) \
                       .withColumn("elapsed_seconds",
                                   F.lit(round(time.time() - started, 3)).cast("double"))
