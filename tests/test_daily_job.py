@@ -139,3 +139,23 @@ def test_backfill_resumes_from_first_unfinished_date(spark):
     fresh_job.backfill("2025-03-02", "2025-03-05")
     assert bag(store.playbacks().collect()) == bag(fresh_store.playbacks().collect())
     assert bag(store.segments().collect()) == bag(fresh_store.segments().collect())
+
+
+def test_deliveries_in_batches_equal_one_load(spark):
+    """Requests delivered in two batches (one sent twice) give the same run as one load."""
+    t = open_tables(spark, tables_dir("sf0.001"))
+    store = PlaybackStore.in_workspace(spark, "test-deliveries")
+    half = F.pmod(F.xxhash64("manifestid", "datetime"), F.lit(2))
+    first_m, second_m = t.manifests.where(half == 0), t.manifests.where(half == 1)
+    first_s, second_s = t.segments.where(half == 0), t.segments.where(half == 1)
+    store.add_delivery(first_m, first_s, "d1")
+    store.add_delivery(second_m, second_s, "d2")
+    store.add_delivery(second_m, second_s, "d2")
+    t.title_catalog.write.parquet(store.path("title_catalog", "batch=base"))
+    assert bag(store.manifests().collect()) == bag(t.manifests.collect())
+    assert bag(store.segments().collect()) == bag(t.segments.collect())
+    job = DailyJob(store, t.channel_routes, t.metadata_docs)
+    _, _, ref_job = _fresh(spark, "sf0.001")
+    assert_same_rows(job.run(D).playbacks.collect(), ref_job.run(D).playbacks.collect())
+    store.add_delivery(None, second_s, "d3")
+    assert store.segments().count() == ref_job.store.segments().count() + second_s.count()

@@ -2,12 +2,14 @@
 
 Layout below the store root:
 
-``manifests/day_key=*/``, ``segments/day_key=*/``
-    Raw requests, partitioned by the day their ``datetime`` text holds. ``day_key`` is that
-    text's only ``YYYY-MM-DD`` shaped substring, ``__multi__`` when it holds several and
-    ``__none__`` when it holds none (NULL or junk). A row holds day P exactly when it lives
-    in partition P, or in ``__multi__`` and contains P, so a delete by day rewrites two
-    small partitions instead of the whole table.
+``manifests/day_key=*/batch=*/``, ``segments/day_key=*/batch=*/``
+    Raw requests, partitioned by the day their ``datetime`` text holds, then by delivery.
+    ``day_key`` is that text's only ``YYYY-MM-DD`` shaped substring, ``__multi__`` when it
+    holds several and ``__none__`` when it holds none (NULL or junk). A row holds day P
+    exactly when it lives in partition P, or in ``__multi__`` and contains P, so a delete by
+    day rewrites two small partitions instead of the whole table. ``batch`` names the
+    delivery that brought the rows (``merged`` once a delete has rewritten the day), so
+    sending a delivery again replaces its rows instead of adding them twice.
 ``title_catalog/batch=*/``
     The catalog: the initial load as ``batch=base`` and one batch per run that loaded
     titles, so an append can be repeated without adding rows twice.
@@ -37,6 +39,7 @@ from vodlake.sources.tables import Tables
 MULTI_DAY = "__multi__"
 NO_DAY = "__none__"
 BASE_BATCH = "base"
+MERGED_BATCH = "merged"
 
 _DATE_LIKE_ANYWHERE = r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}))"
 
@@ -97,30 +100,45 @@ class PlaybackStore:
 
     def ingest(self, tables: Tables) -> None:
         """Load a delivery's manifests, segments and catalog into an empty store."""
-        for name, df in (("manifests", tables.manifests), ("segments", tables.segments)):
+        self.add_delivery(tables.manifests, tables.segments, BASE_BATCH)
+        tables.title_catalog.select(*CATALOG_COLUMNS).write.mode("errorifexists") \
+            .parquet(self.path("title_catalog", f"batch={BASE_BATCH}"))
+
+    def add_delivery(self, manifests: DataFrame | None, segments: DataFrame | None,
+                     batch: str) -> None:
+        """Add newly delivered play and chunk requests as delivery ``batch``.
+
+        Each (day, delivery) folder is replaced as a whole, so sending the same delivery
+        again after a stop leaves one copy. Run deliveries between daily runs.
+        """
+        for name, df in (("manifests", manifests), ("segments", segments)):
+            if df is None:
+                continue
             # Sorting within each task (no shuffle) keeps one open file per task at a time;
             # a shuffle on the day would send a whole day to a single task.
             (df.withColumn("day_key", day_key(F.col("datetime")))
+               .withColumn("batch", F.lit(batch))
                .sortWithinPartitions("day_key")
-               .write.mode("errorifexists").partitionBy("day_key").parquet(self.path(name)))
-        tables.title_catalog.select(*CATALOG_COLUMNS).write.mode("errorifexists") \
-            .parquet(self.path("title_catalog", f"batch={BASE_BATCH}"))
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("day_key", "batch").parquet(self.path(name)))
 
     # ---- reading -------------------------------------------------------------------------
 
-    def _read_partitioned(self, name: str, schema: StructType, key: str) -> DataFrame:
-        full = _with_partition(schema, key)
+    def _read_partitioned(self, name: str, schema: StructType, *keys: str) -> DataFrame:
+        full = schema
+        for key in keys:
+            full = _with_partition(full, key)
         if not path_exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path(name))
 
     def manifests_partitioned(self) -> DataFrame:
         """Manifests with their ``day_key`` partition column."""
-        return self._read_partitioned("manifests", MANIFESTS, "day_key")
+        return self._read_partitioned("manifests", MANIFESTS, "day_key", "batch").drop("batch")
 
     def segments_partitioned(self) -> DataFrame:
         """Segments with their ``day_key`` partition column."""
-        return self._read_partitioned("segments", SEGMENTS, "day_key")
+        return self._read_partitioned("segments", SEGMENTS, "day_key", "batch").drop("batch")
 
     def manifests(self) -> DataFrame:
         return self.manifests_partitioned().select(*MANIFEST_COLUMNS)
@@ -153,8 +171,10 @@ class PlaybackStore:
         """Replace partitions ``keys`` of a day-partitioned table with ``rows`` (which carry
         ``day_key``); a partition with no rows left becomes empty."""
         for key in keys:
-            part = rows.where(F.col("day_key") == key).drop("day_key")
-            part.write.mode("overwrite").parquet(self.path(name, f"day_key={key}"))
+            part = rows.where(F.col("day_key") == key).drop("day_key") \
+                       .withColumn("batch", F.lit(MERGED_BATCH))
+            part.write.mode("overwrite").partitionBy("batch") \
+                .parquet(self.path(name, f"day_key={key}"))
 
     def write_catalog_batch(self, rows: DataFrame, batch: str) -> None:
         """Store ``rows`` as catalog batch ``batch``, replacing an earlier write of it."""
