@@ -60,3 +60,13 @@ def test_percentiles_within_rank_error(spark):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
     assert rows is not None
+
+
+def test_merged_daily_sketches_within_five_percent(spark):
+    path = tables_dir("odd")
+    exact = {r.contentid: r.viewers for r in queries.distinct_viewers_per_title(spark, path).collect()}
+    est = {r.contentid: r.viewers_estimate
+           for r in queries.approx_viewers_from_daily_sketches(spark, path).collect()}
+    assert set(est) == set(exact)
+    for k, n in exact.items():
+        assert (est[k] == 0) if n == 0 else abs(est[k] - n) <= 0.05 * n

@@ -69,3 +69,21 @@ def approx_top_titles(manifests: DataFrame, days: list[str], min_share: float =
     per_title = titled.groupBy("contentid").agg(F.count(F.lit(1)).alias("_n"))
     return per_title.select("contentid", (F.col("_n") / total).alias("share_estimate")) \
                     .where(F.col("share_estimate") >= min_share)
+
+
+def daily_viewer_sketches(playbacks: DataFrame) -> DataFrame:
+    """One HLL sketch of distinct viewers per (day, title): a small table that can be kept
+    day by day and merged over any range without reading playbacks again."""
+    return playbacks.groupBy("day", "contentid").agg(
+        F.hll_sketch_agg("client", HLL_LG_K).alias("viewers_sketch"))
+
+
+def merge_viewer_sketches(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Estimated distinct viewers per title over ``first_day`` to ``last_day`` from daily
+    sketches (a viewer seen on several days counts once)."""
+    in_range = sketches.where(F.col("day").between(F.to_date(F.lit(first_day)),
+                                                   F.to_date(F.lit(last_day))))
+    merged = in_range.groupBy("contentid").agg(
+        F.hll_union_agg("viewers_sketch", True).alias("_sketch"))
+    return merged.select("contentid", F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0))
+                         .cast("double").alias("viewers_estimate"))

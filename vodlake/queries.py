@@ -501,3 +501,9 @@ def title_demand_forecast(spark: SparkSession, folder: str, horizon: int = 7) ->
 def viewer_taste_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Viewers grouped by the genres and channels they watch over the month."""
     return clusters.viewer_taste_clusters(month_playbacks(spark, folder), k)
+
+
+def approx_viewers_from_daily_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct viewers per title over the month, estimated by merging per-day sketches."""
+    sketches = approx.daily_viewer_sketches(month_playbacks(spark, folder))
+    return approx.merge_viewer_sketches(sketches, MONTH_START, MONTH_END)
