@@ -339,3 +339,14 @@ UNION ALL SELECT 'channel_routes', count(*) FROM channel_routes
 """
 
 MONTH_PLAYBACKS_SQL = MONTH_PLAYBACKS_CTE + "SELECT * FROM month_playbacks"
+
+VIEWER_RETENTION_BY_WEEK_SQL = "WITH " + _MONTH_DAYS + """,
+r AS (SELECT DISTINCT substr(m.client, 3) AS client, CAST(date_trunc('week', d.day) AS DATE) AS week
+      FROM days d JOIN manifests m ON contains(m.datetime, d.p) WHERE m.client IS NOT NULL),
+f AS (SELECT client, min(week) AS cohort_week FROM r GROUP BY client),
+s AS (SELECT cohort_week, count(*) AS cohort_viewers FROM f GROUP BY cohort_week)
+SELECT f.cohort_week, r.week, count(*) AS viewers, s.cohort_viewers,
+  count(*) / s.cohort_viewers AS retention
+FROM r JOIN f ON r.client = f.client JOIN s ON s.cohort_week = f.cohort_week
+GROUP BY f.cohort_week, r.week, s.cohort_viewers
+"""

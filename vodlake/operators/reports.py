@@ -171,3 +171,23 @@ def daily_kpis(spark: SparkSession, manifests: DataFrame, segments: DataFrame,
                       F.coalesce("playback_rows", zero).alias("playback_rows"),
                       F.coalesce("viewers", zero).alias("viewers"),
                       "watch_seconds")
+
+
+def viewer_retention_by_week(manifests: DataFrame, days: list[str]) -> DataFrame:
+    """Weekly retention: viewers grouped by the week (starting Monday) of their first play
+    request in ``days``, and how many of each cohort request a title in each later week.
+
+    Requests are reduced to distinct (viewer, week) pairs before anything is joined, so a
+    viewer with thousands of requests weighs one row per week.
+    """
+    reqs = requests_by_day(manifests, days)
+    weeks = (reqs.select(strip_id_prefix(F.col("client")).alias("client"),
+                         F.date_trunc("week", F.col("day")).cast("date").alias("week"))
+             .where(F.col("client").isNotNull()).distinct())
+    first = weeks.groupBy("client").agg(F.min("week").alias("cohort_week"))
+    per_week = weeks.join(first, "client").groupBy("cohort_week", "week") \
+                    .agg(F.count(F.lit(1)).alias("viewers"))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_viewers"))
+    return per_week.join(sizes, "cohort_week").select(
+        "cohort_week", "week", "viewers", "cohort_viewers",
+        (F.col("viewers") / F.col("cohort_viewers")).alias("retention"))

@@ -507,3 +507,9 @@ def approx_viewers_from_daily_sketches(spark: SparkSession, folder: str) -> Data
     """Distinct viewers per title over the month, estimated by merging per-day sketches."""
     sketches = approx.daily_viewer_sketches(month_playbacks(spark, folder))
     return approx.merge_viewer_sketches(sketches, MONTH_START, MONTH_END)
+
+
+def viewer_retention_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly viewer cohorts over the month and how many of each return in later weeks."""
+    return reports.viewer_retention_by_week(open_tables(spark, folder).manifests,
+                                            day_list(MONTH_START, MONTH_END))
