@@ -48,3 +48,9 @@ def test_fetch_from_folders_matches_table_fetch(spark):
     from_table = catalog.fetch_metadata_objects(missing, t.channel_routes, t.metadata_docs)
     assert_same_rows(from_files.collect(), from_table.collect())
     assert from_files.where(F.col("body").isNull()).count() >= 1
+
+
+def test_missing_table_fails_with_a_clear_error(spark):
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException):
+        read_table(spark, os.path.join(tempfile.mkdtemp(), "absent.parquet"), SEGMENTS)

@@ -36,11 +36,14 @@ _VALIDATED: dict[tuple[str, str], int] = {}
 _SOURCE_VERSION: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def modification_time(spark: SparkSession, path: str) -> int:
-    """Last modification time of ``path`` (a file or folder) on the cluster's file system."""
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """Last modification time of ``path`` (a file or folder) on the cluster's file system,
+    or None when it does not exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
@@ -58,14 +61,15 @@ def read_table(spark: SparkSession, path: str, declared: StructType, name: str =
     """
     mtime = modification_time(spark, path)
     key = (path, declared.json())
-    if _VALIDATED.get(key) == mtime:
+    if mtime is not None and _VALIDATED.get(key) == mtime:
         df = spark.read.schema(declared).parquet(path)
     else:
         df = spark.read.parquet(path)
         check_schema(name or path, df.schema, declared)
         _VALIDATED[key] = mtime
     out = df.select(*[F.col(f.name) for f in declared.fields])
-    _SOURCE_VERSION[out] = (path, mtime)
+    if mtime is not None:
+        _SOURCE_VERSION[out] = (path, mtime)
     return out
 
 
