@@ -5,12 +5,13 @@ therefore hashed into more segments than that number, by a partition for each ba
 close pair then agrees in some segment, or differs there by one element. Each set publishes the
 cheapest segments that make this certain: segments of rare elements first, then the same with any
 one element deleted, and elements that very many documents share last. Sets that meet are compared,
-first by counts that bound their difference, then exactly.
+first by sketches that bound their difference, then exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,14 @@ WORDS = 5
 # share of them, however many documents there are.
 COMMON_SHARE = 0.005
 CHUNK_BYTES = 1 << 21
-# Sets that meet in a segment are all paired up to this number. Beyond it each meets the first one,
-# and those that are then in different components are compared in blocks.
-SMALL_GROUP, BLOCK = 8, 4096
-COUNTERS = 64
+# Sets that meet in a segment and are in different components are compared in blocks of this size.
+BLOCK = 4096
+# A set of n elements has a sketch of over 4 * n bits, within these bounds as powers of two.
+LEAST_BITS, MOST_BITS = 6, 20
+# Sets that meet in a segment and are in different components are compared in blocks of this size.
+BLOCK = 4096
+# A set of n elements has between n / 4 and n / 2 sketch, within these bounds.
+LEAST_COUNTERS, MOST_COUNTERS = 16, 4096
 
 MEETING = np.dtype([("signature", "<u8"), ("node", "<i8")])
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -162,24 +167,41 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
             yield ids, texts
 
 
+def parity_sketches(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Bits that tell whether an odd number of each set's elements hash to them.
+
+    Where the bits of two sets differ, some element is in one set alone, so the number of different
+    bits is at most that of such elements, and close to it.
+    """
+    bits = np.clip(np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64) + 3,
+                   LEAST_BITS, MOST_BITS)
+    ends = np.cumsum(1 << bits)
+    at = (ends - (1 << bits))[owner] + (grams & ((1 << bits[owner]) - 1).astype("u8")).astype("i8")
+    packed = np.packbits(np.bincount(at, minlength=ends[-1]) & 1 == 1)
+    return [part.tobytes() for part in np.split(packed, ends[:-1] // 8)]
+
+
+def folded(sketch: bytes, length: int) -> np.ndarray:
+    """The sketch of the same set with ``length`` bytes, as 64-bit words."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, length // 8), axis=0)
+
+
 def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's node, set size and counters; then the n-grams common in what was read."""
+    """Each document's node, set size and sketch; then the n-grams common in what was read."""
     seen, total = [], 0
     for ids, texts in _chunks(batches):
         n = len(texts)
         grams, owner = shingle_sets(texts)
         sizes = np.bincount(owner, minlength=n)
-        counters = np.bincount(owner * COUNTERS + (grams >> np.uint64(58)).astype(np.int64),
-                               minlength=n * COUNTERS).reshape(n, COUNTERS)
-        counters = np.minimum(counters, 255).astype(np.uint8)
         values, times = np.unique(grams, return_counts=True)
         often = times >= COMMON_SHARE * n
         seen.append((values[often & (times > 1)].view(np.int64), times[often & (times > 1)]))
         total += n
         yield pa.record_batch([
             pa.array(ids, pa.int64()), pa.array(node_ids(grams, owner, n), mask=sizes == 0),
-            pa.array(sizes, pa.int64()), pa.array([c.tobytes() for c in counters], pa.binary()),
-            pa.nulls(n, pa.int64())], names=["doc", "node", "size", "counters", "gram"])
+            pa.array(sizes, pa.int64()),
+            pa.array(parity_sketches(grams, owner, sizes), pa.binary()),
+            pa.nulls(n, pa.int64())], names=["doc", "node", "size", "sketch", "gram"])
     if seen:
         values = np.concatenate([v for v, _ in seen])
         values, at = np.unique(values, return_inverse=True)
@@ -189,35 +211,31 @@ def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
                                pa.array(times[keep]), pa.nulls(n, pa.binary()),
                                pa.array(values[keep])],
-                              names=["doc", "node", "size", "counters", "gram"])
+                              names=["doc", "node", "size", "sketch", "gram"])
 
 
 def meet(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets with a common signature. Of larger groups, each set is paired with the first,
-    and the group is listed too: its signature as ``meeting``, its size as ``b``."""
+    """Pairs of sets with a common signature: each set of a group with the group's first. Groups of
+    three or more are listed too, once for all signatures of the same sets: a hash of these as
+    ``meeting``, each set, and their number."""
     found = np.unique(found)
-    new = np.append(True, found["signature"][1:] != found["signature"][:-1])
-    starts = np.flatnonzero(new)
+    starts = np.flatnonzero(np.append(True, found["signature"][1:] != found["signature"][:-1]))
     sizes = np.diff(starts, append=len(found))
     first, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-    node, at = found["node"], np.arange(len(found))
-    pairs = [np.stack([node[first], node])[:, (size > SMALL_GROUP) & (at > first)]]
-    for step in range(1, SMALL_GROUP):
-        both = np.flatnonzero((size <= SMALL_GROUP) & (at - first >= step))
-        pairs.append(np.stack([node[both - step], node[both]]))
-    pairs = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
-    large = size > SMALL_GROUP
+    node = found["node"]
+    later = np.arange(len(found)) > first
+    pairs = np.unique(np.stack([node[first], node])[:, later], axis=1)
     yield pa.record_batch([pa.nulls(pairs.shape[1], pa.int64()), pa.array(pairs[0]),
                            pa.array(pairs[1])], names=["meeting", "a", "b"])
-    yield pa.record_batch([pa.array(found["signature"][large].view(np.int64)),
+    members = mix(np.add.reduceat(mix(node.view(np.uint64)), starts)) if len(node) else starts
+    once = np.zeros(len(starts), bool)
+    once[np.unique(members, return_index=True)[1]] = True
+    large = np.repeat(once & (sizes > 2), sizes)
+    yield pa.record_batch([pa.array(np.repeat(members, sizes)[large].view(np.int64)),
                            pa.array(node[large]), pa.array(size[large])],
                           names=["meeting", "a", "b"])
 
 
-def _matrix(column: pa.Array, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
-
-
 def link_near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others.
@@ -232,7 +250,7 @@ def link_near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     described = stored(rows.mapInArrow(
-        describe, "doc long, node long, size long, counters binary, gram long"), "described")
+        describe, "doc long, node long, size long, sketch binary, gram long"), "described")
     profiles = described.where("doc IS NOT NULL").drop("gram")
     least = COMMON_SHARE * profiles.count() / 2
     # At most 2 * (mean set size) / COMMON_SHARE rows.
@@ -241,7 +259,7 @@ def link_near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
                        .select("gram").collect()], np.int64).view(np.uint64)
     nodes = stored(profiles.where("size > 0").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("size").alias("size"),
-        F.first("counters").alias("counters")), "nodes")
+        F.first("sketch").alias("sketch")), "nodes")
 
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _chunks(batches):
@@ -259,16 +277,19 @@ def link_near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
 
     def side(end: str) -> DataFrame:
         return nodes.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"),
-                            F.col("counters").alias(f"counters_{end}"))
+                            F.col("sketch").alias(f"sketch_{end}"))
 
     def may_link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                apart = np.abs(_matrix(batch["counters_a"], "u1").astype(np.int16)
-                               - _matrix(batch["counters_b"], "u1")).sum(1)
-                sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
-                near = apart * (100 + percent) <= sizes * (100 - percent)
-                yield batch.select(["a", "b"]).filter(pa.array(near))
+            near = []
+            for one, other, size in zip(
+                    batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist(),
+                    (batch["size_a"].to_numpy() + batch["size_b"].to_numpy()).tolist(),
+                    strict=True):
+                length = min(len(one), len(other))
+                apart = int(np.bitwise_count(folded(one, length) ^ folded(other, length)).sum())
+                near.append(apart * (100 + percent) <= size * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are linked, by their whole sets."""
@@ -306,33 +327,44 @@ def link_near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
     links = stored(verified(near), "linked")
     components = connected_components(links)
 
-    # Large groups that are not one component yet: compare the sets of different components.
-    large = (met.where("meeting IS NOT NULL")
-             .select("meeting", F.col("a").alias("node"), F.col("b").alias("n"))
-             .join(components, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    split = stored(large.groupBy("meeting").agg(F.min("component").alias("low"),
-                                                F.max("component").alias("high"))
-                   .where("low != high").select("meeting"), "split")
     blocks = (F.col("n") / BLOCK).cast("int") + 1
-    own = F.pmod(F.xxhash64("node"), blocks)
-    other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    dealt = (large.join(split, "meeting").join(nodes.drop("doc"), "node")
-             .select("*", own.cast("int").alias("own"), other)
-             .withColumn("tile", F.xxhash64("meeting", F.least("own", "other"),
-                                            F.greatest("own", "other"))))
-
-    def cross(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def tiles(components: DataFrame) -> DataFrame:
+        """The groups that are not one component yet, in blocks that each meet each other."""
+        large = (met.where("meeting IS NOT NULL")
+                 .select("meeting", F.col("a").alias("node"), F.col("b").alias("n")).distinct()
+                 .join(components, "node", "left")
+                 .withColumn("component", F.coalesce("component", "node")))
+        split = stored(large.groupBy("meeting").agg(F.min("component").alias("low"),
+                                                    F.max("component").alias("high"))
+                       .where("low != high").select("meeting"), "split")
+        return (large.join(split, "meeting").join(nodes.drop("doc"), "node")
+                .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                .select(F.xxhash64("meeting", F.least("own", "other"), F.greatest("own", "other"))
+                        .alias("tile"), "node", "component", "size", "sketch"))
+
+    def cross(batches: Iterable[pa.RecordBatch], closest: bool) -> Iterator[pa.RecordBatch]:
+        """Pairs of sets in different components that may be linked; if ``closest``, only the most
+        likely one of each set."""
         tile, parts = None, []
 
         def pairs_of(table: pa.Table) -> pa.RecordBatch:
+            table = table.sort_by("size")
             node, component = table["node"].to_numpy(), table["component"].to_numpy()
-            size = table["size"].to_numpy()
-            counters = _matrix(table["counters"].combine_chunks(), "u1").astype(np.int16)
-            found = []
+            size, sketch = table["size"].to_numpy(), table["sketch"].to_pylist()
+            # Only sets up to this one are small enough for a link.
+            last = np.searchsorted(size, size * 100 // percent, "right")
+            found, rows, first = [], np.zeros((0, 0), np.uint64), 0
             for i in range(len(node) - 1):
-                rest = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
-                apart = np.abs(counters[rest] - counters[i]).sum(1)
+                length = len(sketch[i])
+                if rows.shape[1] != length // 8:
+                    rows, first = np.stack([folded(c, length) for c in sketch[i:]]), i
+                rest = i + 1 + np.flatnonzero(component[i + 1:last[i]] != component[i])
+                differ = rows[rest - first] ^ rows[i - first]
+                apart = np.bitwise_count(differ).sum(1, dtype=np.int64)
+                if closest and len(rest):
+                    rest, apart = rest[[apart.argmin()]], apart[[apart.argmin()]]
                 hits = rest[apart * (100 + percent) <= (size[rest] + size[i]) * (100 - percent)]
                 found.append(np.stack([np.full(len(hits), node[i]), node[hits]]))
             found = np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0)
@@ -352,11 +384,14 @@ def link_near_copies(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
         if parts:
             yield pairs_of(pa.Table.from_batches(parts))
 
-    more = stored(dealt.select("tile", "node", "component", "size", "counters")
-                  .repartition(slices, "tile").sortWithinPartitions("tile")
-                  .mapInArrow(cross, "a long, b long").distinct(), "more")
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(verified(more)))
+    # Likely links first: they join most components, which leaves few pairs to compare in full.
+    for closest in (True, False):
+        more = stored(tiles(components).repartition(slices, "tile").sortWithinPartitions("tile")
+                      .mapInArrow(partial(cross, closest=closest), "a long, b long").distinct(),
+                      "more")
+        if not more.isEmpty():
+            links = stored(links.unionByName(verified(more)), "linked")
+            components = connected_components(links)
 
     labelled = nodes.select("node", "doc").join(components, "node", "left") \
                     .withColumn("component", F.coalesce("component", "node"))
