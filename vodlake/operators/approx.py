@@ -25,9 +25,15 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 
 
+def value_sketch(col: str) -> Column:
+    """A sketch of the distinct values of text column ``col``. Sketches skip empty text, so each
+    value gets a first character."""
+    return F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), HLL_LG_K)
+
+
 def distinct_estimate(col: str) -> Column:
     """Estimated number of distinct non-NULL values of ``col`` in a group (0 for none)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)), F.lit(0)) \
+    return F.coalesce(F.hll_sketch_estimate(value_sketch(col)), F.lit(0)) \
             .cast("double")
 
 
@@ -75,7 +81,7 @@ def daily_viewer_sketches(playbacks: DataFrame) -> DataFrame:
     """One HLL sketch of distinct viewers per (day, title): a small table that can be kept
     day by day and merged over any range without reading playbacks again."""
     return playbacks.groupBy("day", "contentid").agg(
-        F.hll_sketch_agg("client", HLL_LG_K).alias("viewers_sketch"))
+        value_sketch("client").alias("viewers_sketch"))
 
 
 def merge_viewer_sketches(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:

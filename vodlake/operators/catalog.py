@@ -16,8 +16,8 @@ from vodlake.functions.durations import duration_seconds, duration_tokens
 from vodlake.functions.ids import channel_code, metadata_object_key, strip_id_prefix
 from vodlake.functions.xml import (BAD_ENCODING, CHILD_TAGS, DESCENDANT_TAGS, MALFORMED_XML,
                                    field_present, field_value, parse_metadata)
-from vodlake.operators.joins import (CATALOG_BROADCAST_ROWS, ID_LIST_BROADCAST_ROWS,
-                                     ROUTES_BROADCAST_ROWS, broadcast_if_bounded)
+from vodlake.operators.joins import (CATALOG_BROADCAST_ROWS, ROUTES_BROADCAST_ROWS,
+                                     broadcast_if_bounded)
 from vodlake.schemas import CATALOG_COLUMNS
 
 # Reject reasons, in the order they are tested.
@@ -99,14 +99,13 @@ def metadata_object_key_table(manifests: DataFrame, routes: DataFrame) -> DataFr
 def fetch_from_table(locations: DataFrame, docs: DataFrame) -> DataFrame:
     """Attach each location's object body from the object-store table (NULL when absent).
 
-    The wanted keys are broadcast when proven few, so the document table is read once
-    and only matching bodies leave the scan; otherwise both sides shuffle on the key.
+    Documents are first reduced to the wanted keys, so Spark can send these to the document
+    table when they are few, and only matching bodies leave the scan.
     """
     keys = locations.select("bucket", "object_key") \
                     .where(F.col("bucket").isNotNull() & F.col("object_key").isNotNull()).distinct()
     bodies = docs.select("bucket", "object_key", "body") \
-                 .join(broadcast_if_bounded(keys, ID_LIST_BROADCAST_ROWS, source=locations),
-                       ["bucket", "object_key"], "inner")
+                 .join(keys, ["bucket", "object_key"])
     return locations.join(bodies, ["bucket", "object_key"], "left")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vodlake.functions.dates import holds_day, holds_day_strict
-from vodlake.operators.joins import ID_LIST_BROADCAST_ROWS, broadcast_if_bounded
 
 
 def filter_day(manifests: DataFrame, day: str) -> DataFrame:
@@ -23,21 +22,13 @@ def count_manifests(manifests: DataFrame, day: str) -> DataFrame:
             .select(F.lit(day).alias("day"), F.col("manifests")))
 
 
-def segment_session_ids(segments: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+def segment_session_ids(segments: DataFrame) -> DataFrame:
     """Distinct non-NULL session ids of the chunk requests.
 
-    The distinct runs as a partial aggregation before the shuffle, so a session with
-    thousands of chunks (or a faulty player's id holding a tenth of all rows) ships one
-    row per map task. ``only_ids`` (rows with a ``manifestid`` column) restricts the result
-    to those sessions; when proven few they are broadcast into the chunk scan, so other
-    sessions' chunks never reach the shuffle.
+    The distinct runs within each task before the shuffle, so a session with thousands of
+    chunks (or a faulty player's id holding a tenth of all rows) ships one row per task.
     """
-    rows = segments.select("manifestid").where(F.col("manifestid").isNotNull())
-    if only_ids is not None:
-        wanted = only_ids.select("manifestid").where(F.col("manifestid").isNotNull())
-        rows = rows.join(broadcast_if_bounded(wanted.distinct(), ID_LIST_BROADCAST_ROWS,
-                                              source=wanted), "manifestid", "left_semi")
-    return rows.distinct()
+    return segments.select("manifestid").where(F.col("manifestid").isNotNull()).distinct()
 
 
 def manifests_without_segments(manifests: DataFrame, segments: DataFrame) -> DataFrame:
@@ -49,7 +40,7 @@ def manifests_without_segments(manifests: DataFrame, segments: DataFrame) -> Dat
 def orphans_for_day(manifests: DataFrame, segments: DataFrame, day: str) -> DataFrame:
     """The day's play requests with a non-NULL id that no chunk request of any date carries."""
     day_rows = filter_day(manifests, day).where(F.col("manifestid").isNotNull())
-    return day_rows.join(segment_session_ids(segments, only_ids=day_rows), "manifestid",
+    return day_rows.join(segment_session_ids(segments), "manifestid",
                          "left_anti").select(*manifests.columns)
 
 
@@ -63,7 +54,7 @@ def delete_orphan_manifests(manifests: DataFrame, segments: DataFrame, day: str)
     other_days = manifests.where(~in_day)
     day_rows = manifests.where(in_day)
     null_ids = day_rows.where(F.col("manifestid").isNull())
-    with_chunks = day_rows.join(segment_session_ids(segments, only_ids=day_rows), "manifestid",
+    with_chunks = day_rows.join(segment_session_ids(segments), "manifestid",
                                 "left_semi")
     cols = manifests.columns
     return other_days.select(*cols).unionByName(null_ids.select(*cols)) \

@@ -12,7 +12,6 @@ from vodlake.sources.tables import source_version
 # Row bounds under which a side is shipped to every executor instead of shuffled.
 # Catalog rows are a few hundred bytes, so the default stays well under 100 MB.
 CATALOG_BROADCAST_ROWS = 250_000
-ID_LIST_BROADCAST_ROWS = 2_000_000
 ROUTES_BROADCAST_ROWS = 10_000
 
 # Results of bound checks, per DataFrame object: a frame reused across queries (such as

@@ -13,37 +13,39 @@ days AS (
   FROM range(DATE '2025-03-01', DATE '2025-04-01', INTERVAL 1 DAY) t(d)
 )"""
 
-# Playbacks of one day: a plain join of every chunk row and catalog row, then a count.
-DAILY_PLAYBACKS_SQL = """
-SELECT m.datetime, m.country, m.mso, m.device, substr(m.client, 3) AS client,
-  substr(m.contentid, 3) AS contentid, x.contenttype, x.channel, x.title, x.serietitle,
-  x.releaseyear, x.season, x.episode, x.genre, x.rating, x.duration,
-  CAST(count(s.manifestid) * CAST(trim(m.segduration) AS INTEGER) AS BIGINT) AS watch_seconds
-FROM manifests m
-LEFT JOIN segments s ON m.manifestid = s.manifestid
-LEFT JOIN title_catalog x ON substr(m.contentid, 3) = x.contentid
-WHERE contains(m.datetime, '2025-03-15')
-GROUP BY m.datetime, m.country, m.mso, m.device, m.client, m.contentid, x.contenttype,
-  x.channel, x.title, x.serietitle, x.releaseyear, x.season, x.episode, x.genre, x.rating,
-  x.duration, m.segduration
-"""
+# Chunks of each session and the different catalog rows with how often each is stored; a
+# play request is counted once for every stored catalog row of its title.
+_COUNTED = """
+fetched AS (SELECT manifestid, count(*) AS chunks FROM segments GROUP BY manifestid),
+titles AS (SELECT *, count(*) AS copies FROM title_catalog GROUP BY ALL),
+requests AS (
+  SELECT r.* EXCLUDE (manifestid), t.* EXCLUDE (contentid, copies),
+    coalesce(f.chunks, 0) * coalesce(t.copies, 1) AS chunks
+  FROM manifests r
+  LEFT JOIN fetched f USING (manifestid)
+  LEFT JOIN titles t ON t.contentid = r.contentid[3:]
+)"""
 
-# Playbacks of every day of the month, each tagged with its day.
-MONTH_PLAYBACKS_CTE = "WITH " + _MONTH_DAYS + """,
-month_playbacks AS (
-  SELECT d.day, m.datetime, m.country, m.mso, m.device, substr(m.client, 3) AS client,
-    substr(m.contentid, 3) AS contentid, x.contenttype, x.channel, x.title, x.serietitle,
-    x.releaseyear, x.season, x.episode, x.genre, x.rating, x.duration,
-    CAST(count(s.manifestid) * CAST(trim(m.segduration) AS INTEGER) AS BIGINT) AS watch_seconds
-  FROM days d
-  JOIN manifests m ON contains(m.datetime, d.p)
-  LEFT JOIN segments s ON m.manifestid = s.manifestid
-  LEFT JOIN title_catalog x ON substr(m.contentid, 3) = x.contentid
-  GROUP BY d.day, m.datetime, m.country, m.mso, m.device, m.client, m.contentid,
-    x.contenttype, x.channel, x.title, x.serietitle, x.releaseyear, x.season, x.episode,
-    x.genre, x.rating, x.duration, m.segduration
+# What turns a group of look-alike requests into a playback row.
+_PLAYBACK_COLUMNS = """
+  * EXCLUDE (segduration, chunks) REPLACE (client[3:] AS client, contentid[3:] AS contentid),
+  CAST(chunks * trim(segduration)::INTEGER AS BIGINT) AS watch_seconds"""
+
+# Playbacks of one day.
+DAILY_PLAYBACKS_SQL = "WITH " + _COUNTED + """,
+look_alikes AS (
+  SELECT * REPLACE (sum(chunks) AS chunks) FROM requests
+  WHERE contains(datetime, '2025-03-15') GROUP BY ALL
 )
-"""
+SELECT """ + _PLAYBACK_COLUMNS + " FROM look_alikes"
+
+# Playbacks of every day of the month, each tagged with its day.
+MONTH_PLAYBACKS_CTE = "WITH " + _MONTH_DAYS + "," + _COUNTED + """,
+look_alikes AS (
+  SELECT day, requests.* REPLACE (sum(chunks) AS chunks)
+  FROM days JOIN requests ON contains(datetime, p) GROUP BY ALL
+),
+month_playbacks AS (SELECT """ + _PLAYBACK_COLUMNS + " FROM look_alikes)\n"
 
 FILTER_DAY_SQL = "SELECT * FROM manifests WHERE contains(datetime, '2025-03-15')"
 
@@ -53,9 +55,8 @@ WHERE contains(datetime, '2025-03-15')
 """
 
 MANIFESTS_WITHOUT_SEGMENTS_SQL = """
-SELECT DISTINCT m.manifestid FROM manifests m
-LEFT JOIN segments s ON m.manifestid = s.manifestid
-WHERE s.manifestid IS NULL AND m.manifestid IS NOT NULL
+SELECT manifestid FROM manifests WHERE manifestid IS NOT NULL
+EXCEPT SELECT manifestid FROM segments
 """
 
 ORPHANS_FOR_DAY_SQL = """
@@ -286,9 +287,8 @@ WHERE m.contentid IS NOT NULL
 """
 
 MISSING_CONTENT_IDS_SQL = """
-SELECT DISTINCT substr(m.contentid, 3) AS content_id FROM manifests m
-LEFT JOIN title_catalog x ON substr(m.contentid, 3) = x.contentid
-WHERE x.contentid IS NULL
+SELECT contentid[3:] AS content_id FROM manifests
+EXCEPT SELECT contentid FROM title_catalog WHERE contentid IS NOT NULL
 """
 
 MANIFESTS_WITHOUT_CATALOG_SQL = """

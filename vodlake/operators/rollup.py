@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from vodlake.functions.dates import days_held, holds_day
 from vodlake.functions.ids import strip_id_prefix
-from vodlake.operators.joins import (CATALOG_BROADCAST_ROWS, ID_LIST_BROADCAST_ROWS,
-                                     broadcast_if_bounded)
+from vodlake.operators.joins import CATALOG_BROADCAST_ROWS, broadcast_if_bounded
 from vodlake.schemas import CATALOG_VALUE_COLUMNS
 
 # Manifest columns a playback group is keyed on, raw (prefixes still on).
@@ -35,23 +34,26 @@ def watch_seconds(chunks: Column, segduration: Column) -> Column:
 def segment_counts(segments: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
     """Number of chunk requests per non-NULL session id, any date, repeats counted.
 
-    ``only_ids`` (a one-column frame of ids) restricts the count to those sessions; when
-    it is proven small it is broadcast, so chunks of other sessions are dropped during the
-    scan rather than shuffled.
+    Chunks are counted within each task before the shuffle, whatever their number.
+    ``only_ids`` (rows with a ``manifestid``) then keeps the counts of those sessions.
     """
     rows = segments.select("manifestid").where(F.col("manifestid").isNotNull())
+    counts = rows.groupBy("manifestid").agg(F.count(F.lit(1)).alias("segments"))
     if only_ids is not None:
-        wanted = only_ids.select("manifestid").where(F.col("manifestid").isNotNull())
-        # Bounding the rows bounds their distinct ids, and the check stops reading early.
-        ids = broadcast_if_bounded(wanted.distinct(), ID_LIST_BROADCAST_ROWS, source=wanted)
-        rows = rows.join(ids, "manifestid", "left_semi")
-    return rows.groupBy("manifestid").agg(F.count(F.lit(1)).alias("segments"))
+        counts = counts.join(only_ids.select("manifestid").distinct(), "manifestid", "left_semi")
+    return counts
 
 
 def with_segment_counts(manifests: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each play request with its chunk count (0 for a NULL or unmatched id)."""
-    return (manifests.join(counts, "manifestid", "left")
-            .withColumn("segments", F.coalesce(F.col("segments"), F.lit(0).cast("bigint"))))
+    """Each play request with its chunk count (0 for a NULL or unmatched id).
+
+    Requests without an id skip the join, where they would all meet in one task.
+    """
+    none = F.lit(0).cast("bigint")
+    with_id = (manifests.where(F.col("manifestid").isNotNull()).join(counts, "manifestid", "left")
+               .withColumn("segments", F.coalesce(F.col("segments"), none)))
+    without_id = manifests.where(F.col("manifestid").isNull()).withColumn("segments", none)
+    return with_id.unionByName(without_id)
 
 
 def manifest_watch_seconds(manifests: DataFrame, segments: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ orphan delete rewrite only the partitions that can hold the day (see
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -80,6 +81,8 @@ class DailyJob:
         self.routes = routes
         self.docs = docs
         self.on_error = on_error
+        # Figures of the current run, for its summary if it fails.
+        self._gathered: dict = {}
 
     # ---- run bookkeeping -----------------------------------------------------------------
 
@@ -153,6 +156,10 @@ class DailyJob:
         flagged.where(~orphan).select(*man_affected.columns) \
             .observe(kept, F.count(F.lit(1)).alias("rows")) \
             .write.mode("overwrite").parquet(self._staged(run_date, "manifests"))
+        seg_removed = purge.get["removed"]
+        man_found, man_rows, man_kept = found.get["found"], found.get["rows"], kept.get["rows"]
+        self._gathered |= {"segments_purged": seg_removed, "manifests_found": man_found,
+                           "manifests_deleted": man_rows - man_kept}
         day_manifests = self._read_staged(run_date, "manifests", _STAGED_MANIFESTS)
         manifests_after = manifests.where(~F.col("day_key").isin(*keys_p)) \
                                    .unionByName(day_manifests)
@@ -167,13 +174,16 @@ class DailyJob:
             .write.mode("overwrite").parquet(self._staged(run_date, "candidates"))
         candidates = self._read_staged(run_date, "candidates", _CANDIDATES)
         counts = tried.get
+        self._gathered |= {"missing_titles": counts["missing"],
+                           "catalog_rejected": counts["rejected"]}
         loaded = catalog.loaded_titles(candidates)
         if self.on_error == ABORT_BATCH and counts["rejected"] > 0:
             loaded = loaded.where(F.lit(False))
         n_loaded = _write_observed(loaded, self._staged(run_date, "catalog_batch"), "loaded")
         batch = self._read_staged(run_date, "catalog_batch", CATALOG_ROWS)
-        seg_removed = purge.get["removed"]
-        man_found, man_rows, man_kept = found.get["found"], found.get["rows"], kept.get["rows"]
+        self._gathered |= {
+            "catalog_loaded": n_loaded,
+            "loaded_ids": catalog.loaded_content_ids(batch).first()["loaded_ids"]}
 
         # (4) Playbacks of the processed day: only the staged partitions can hold it.
         catalog_after = cat_live.unionByName(batch.select(*CATALOG_COLUMNS))
@@ -228,6 +238,13 @@ class DailyJob:
         summary_json(summary).coalesce(1).write.mode("overwrite") \
                              .parquet(self._run_log_path(run_date))
 
+    def _finish_staged(self, run_date: str) -> None:
+        """Publish earlier dates that stopped between staging and publishing."""
+        for d in list_dirs(self.spark, self.store.path("_staging")):
+            if re.fullmatch(r"\d{4}-\d\d-\d\d", d) and d < run_date and not self.is_done(d) \
+                    and committed(self.spark, self._staged(d, "summary")):
+                self._publish(*run_dates(d), time.time())
+
     # ---- entry ---------------------------------------------------------------------------
 
     def run(self, run_date: str) -> RunResult:
@@ -237,16 +254,19 @@ class DailyJob:
         if self.is_done(d):
             return RunResult(d, p, self.summary(d), self.processed_playbacks(p), True)
         started = time.time()
+        self._gathered = {}
         try:
+            self._finish_staged(d)
             self._check_order(d)
             if not committed(self.spark, self._staged(d, "summary")):
                 self._stage(d, p, r)
             self._publish(d, p, r, started)
         except Exception as exc:
             failed = self.spark.createDataFrame(
-                [(_dt.date.fromisoformat(d), None, None, None, None, None, None, None, None,
-                  round(time.time() - started, 3), f"{type(exc).__name__}: {exc}")],
-                RUN_SUMMARY)
+                [tuple({**dict.fromkeys(RUN_SUMMARY.fieldNames()), **self._gathered,
+                        "run_date": _dt.date.fromisoformat(d),
+                        "elapsed_seconds": round(time.time() - started, 3),
+                        "error": f"{type(exc).__name__}: {exc}"}.values())], RUN_SUMMARY)
             summary_json(failed).coalesce(1).write.mode("overwrite") \
                 .parquet(self.store.path("failed_runs", f"run={d}"))
             return RunResult(d, p, failed, self.processed_playbacks(p), False)

@@ -76,6 +76,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -173,7 +180,9 @@ class PlaybackStore:
         for key in keys:
             part = rows.where(F.col("day_key") == key).drop("day_key") \
                        .withColumn("batch", F.lit(MERGED_BATCH))
-            part.write.mode("overwrite").partitionBy("batch") \
+            # Static: a session set to dynamic overwrites would keep the old deliveries.
+            part.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+                .partitionBy("batch") \
                 .parquet(self.path(name, f"day_key={key}"))
 
     def write_catalog_batch(self, rows: DataFrame, batch: str) -> None:

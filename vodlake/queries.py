@@ -386,23 +386,25 @@ def _raise_on_error(result: RunResult) -> RunResult:
 
 def run_job(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE,
             on_error: str = ABORT_BATCH, name: str = "daily-job") -> RunResult:
-    """Load the delivery into a fresh store and run the daily job for ``run_date``."""
+    """Load the delivery into a fresh store and run the daily job for ``run_date``. A failure
+    is reported in the summary."""
     t, store = _new_store(spark, folder, name)
     job = DailyJob(store, t.channel_routes, t.metadata_docs, on_error)
-    return _raise_on_error(job.run(run_date))
+    return job.run(run_date)
 
 
 def daily_job(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The whole daily job; one failing title discards the catalog load. Returns the
     processed day's playbacks as stored."""
-    return run_job(spark, folder, run_date, ABORT_BATCH).playbacks
+    return _raise_on_error(run_job(spark, folder, run_date, ABORT_BATCH)).playbacks
 
 
 def daily_job_keep_valid_titles(spark: SparkSession, folder: str,
                                 run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """The daily job with a per-title catalog load: good titles load, failing ones are
     kept with their reason. Returns the processed day's playbacks as stored."""
-    return run_job(spark, folder, run_date, KEEP_VALID, "daily-job-keep-valid").playbacks
+    return _raise_on_error(run_job(spark, folder, run_date, KEEP_VALID,
+                                   "daily-job-keep-valid")).playbacks
 
 
 def run_summary(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

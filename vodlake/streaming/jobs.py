@@ -27,7 +27,7 @@ from vodlake.functions.dates import minute_text, valid_minute
 from vodlake.functions.ids import strip_id_prefix
 from vodlake.operators import catalog
 from vodlake.operators.rollup import watch_seconds, with_segment_counts
-from vodlake.plans.store import PlaybackStore, path_exists
+from vodlake.plans.store import PlaybackStore, is_folder, path_exists
 from vodlake.schemas import CATALOG_ROWS
 
 _EPOCH = StructField("epoch", LongType(), True)
@@ -41,12 +41,17 @@ _TRIED = StructType([StructField("requested_id", StringType()),
 
 
 def stream_table(spark: SparkSession, folder: str, schema: StructType,
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None
+                 table: str | None = None, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """A folder of Parquet files as a stream; new files are picked up as they land."""
+    """A folder of Parquet files as a stream; new files are picked up as they land.
+
+    ``table`` names a table in the folder, which is either one file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if table and is_folder(spark, f"{folder.rstrip('/')}/{table}"):
+        folder = f"{folder.rstrip('/')}/{table}"
+    elif table:
+        reader = reader.option("pathGlobFilter", table)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
