@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -53,7 +52,7 @@ def test_token_counts_equal_the_library(docs):
 
 def test_packing_places_every_token_once(docs):
     whole = Tokenizer.from_file(path("byte_bpe_50k.json"))
-    pieces = packing.pack(docs, path("byte_bpe_50k.json"), capacity=64).collect()
+    pieces = packing.pack(docs, path("byte_bpe_50k.tiktoken"), capacity=64).collect()
     by_doc, by_sequence = {}, {}
     for p in pieces:
         by_doc.setdefault(p.doc_id, []).append(p)
@@ -70,7 +69,7 @@ def test_packing_places_every_token_once(docs):
             assert p.offset == at
             at += p.length
         assert at <= 64
-    assert packing.pack(docs.limit(0), path("byte_bpe_50k.json")).count() == 0
+    assert packing.pack(docs.limit(0), path("byte_bpe_50k.tiktoken")).count() == 0
 
 
 def test_closest_fill_is_optimal():

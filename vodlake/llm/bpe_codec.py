@@ -29,12 +29,13 @@ LONG_TEXT_CHARS = 1 << 16
 
 
 @lru_cache(maxsize=4)
-def load_encoding(ranks_path: str) -> tiktoken.Encoding:
+def load_encoding(ranks_path: str, special_tokens: tuple[tuple[str, int], ...] = ()
+                  ) -> tiktoken.Encoding:
     """The encoding of a rank file: a base64 token and its rank on every line."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(ranks_path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=dict(special_tokens))
 
 
 def safe_pieces(text: str, max_chars: int = LONG_TEXT_CHARS) -> Iterator[str]:

@@ -7,59 +7,22 @@ bit set picks the rests that bring it closest to its capacity.
 
 from __future__ import annotations
 
-import os
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from vodlake.llm.bpe_codec import WHITE_SPACE
+from vodlake.llm.bpe_codec import load_encoding, safe_pieces
 
 CAPACITY = 2048
 # Rests a task holds at a time to choose from.
 POOL = 4096
-# Ids remembered by one Python worker for words already encoded.
-MAX_KNOWN_WORDS = 400_000
-
-# White space and the text after it: no token reaches across the start of such a word.
-_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-
-
-class WordIds(dict):
-    """Binary ids of words, each encoded once."""
-
-    def __init__(self, tokenizer_path: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, text: str) -> bytes:
-        words = _WORD.findall(text)
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            new = set(words)
-            if len(self) + len(new) > MAX_KNOWN_WORDS:
-                self.clear()
-            unknown = [w for w in new if w not in self]
-            found = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes())
-                        for w, e in zip(unknown, found, strict=True))
-            return b"".join(map(self.__getitem__, words))
-
-
-@lru_cache(maxsize=2)
-def load_word_ids(tokenizer_path: str) -> WordIds:
-    return WordIds(tokenizer_path)
+# What the tokenizer takes as one token wherever a text holds it.
+SPECIAL_TOKENS = (("<|endoftext|>", 50256),)
 
 
 def closest_fill(counts: dict[int, int], room: int) -> list[int]:
@@ -107,7 +70,7 @@ def fill_sequences(pool: dict[int, list], capacity: int, keep: int = 0) -> Itera
         left -= len(chosen)
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = CAPACITY,
+def pack(docs: DataFrame, ranks_path: str, end_id: int = 1, capacity: int = CAPACITY,
          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of all documents, placed in sequences of at most ``capacity`` tokens.
 
@@ -127,7 +90,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = load_word_ids(tokenizer_path)
+        encoding = load_encoding(ranks_path, SPECIAL_TOKENS)
         # Sequences of different tasks never share an id.
         next_sequence = TaskContext.get().partitionId() << 40
         pool: dict[int, list] = defaultdict(list)
@@ -154,7 +117,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
         for batch in batches:
             kind = batch.column(0).type
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = words.encode(body.as_py() or "") + end
+                found = [np.array(encoding.encode(piece, allowed_special="all"), "<u4").tobytes()
+                         for piece in safe_pieces(body.as_py() or "")]
+                ids = b"".join([*found, end])
                 total = len(ids) // width
                 full = total - total % capacity
                 for start in range(0, full, capacity):

@@ -60,7 +60,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
-    pieces = packing.pack(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    pieces = packing.pack(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
