@@ -8,6 +8,8 @@ from tests.helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from vodlake import queries as q
+from vodlake.plans.store import PlaybackStore
+from vodlake.sources.tables import open_tables
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,52 @@ def test_a_failed_run_reports_its_figures_and_error(spark, in_parts):
     assert failed.manifests_found == good.manifests_found + 1
     assert failed.segments_purged == good.segments_purged
     assert failed.playbacks_registered is None and failed.loaded_ids is not None
+
+
+@pytest.fixture
+def loaded(spark):
+    tables = open_tables(spark, tables_dir("sf0.001"))
+    store = PlaybackStore.in_workspace(spark, "test-deletes")
+    store.ingest(tables)
+    return tables, store
+
+
+def test_a_delivery_sent_again_does_not_undo_deletes(spark, loaded):
+    tables, store = loaded
+    before = store.segments().count(), store.manifests().count()
+    removed = store.purge_segments("2025-03-13"), store.delete_orphan_manifests("2025-03-15")
+    assert all(removed)
+    left = store.segments().collect(), store.manifests().collect()
+    assert tuple(len(rows) for rows in left) == (before[0] - removed[0], before[1] - removed[1])
+    store.add_delivery(tables.manifests, tables.segments, "base")
+    assert_same_rows(store.segments().collect(), left[0])
+    assert_same_rows(store.manifests().collect(), left[1])
+    # Another delivery may still bring rows of these days.
+    late = tables.segments.where(F.col("datetime").contains("2025-03-13"))
+    store.add_delivery(None, late, "late")
+    assert store.segments().count() == len(left[0]) + late.count()
+
+
+@pytest.mark.parametrize("then", ["delete again", "deliver"])
+def test_a_delete_stopped_while_replacing_a_partition_loses_nothing(spark, loaded, monkeypatch,
+                                                                    then):
+    tables, store = loaded
+    day = "2025-03-15"
+    expected = q.delete_orphan_manifests(spark, tables_dir("sf0.001")).collect()
+    before = store.manifests().count()
+
+    def stop_when_emptied(name, rows, keys):
+        store_replace(name, rows.limit(0), keys[:1])
+        raise KeyboardInterrupt
+
+    store_replace = store.replace_day_partitions
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "replace_day_partitions", stop_when_emptied)
+        with pytest.raises(KeyboardInterrupt):
+            store.delete_orphan_manifests(day)
+    assert store.manifests().count() < len(expected)
+    if then == "deliver":
+        store.add_delivery(tables.manifests, None, "base")
+    else:
+        assert store.delete_orphan_manifests(day) == before - len(expected)
+    assert_same_rows(store.manifests().collect(), expected)

@@ -256,6 +256,7 @@ class DailyJob:
         started = time.time()
         self._gathered = {}
         try:
+            self.store.finish_deletes()
             self._finish_staged(d)
             self._check_order(d)
             if not committed(self.spark, self._staged(d, "summary")):

@@ -10,6 +10,9 @@ Layout below the store root:
     day rewrites two small partitions instead of the whole table. ``batch`` names the
     delivery that brought the rows (``merged`` once a delete has rewritten the day), so
     sending a delivery again replaces its rows instead of adding them twice.
+``settled/manifests/``, ``settled/segments/``
+    The days of each delivery that a delete has rewritten. Sent again, the delivery leaves
+    these days alone: its rows are in ``merged`` already, without the deleted ones.
 ``title_catalog/batch=*/``
     The catalog: the initial load as ``batch=base`` and one batch per run that loaded
     titles, so an append can be repeated without adding rows twice.
@@ -17,8 +20,8 @@ Layout below the store root:
     Daily playbacks; writing a day replaces that day's folder only.
 ``catalog_rejects/run_date=*/``, ``run_log/run_date=*/``, ``failed_runs/run_date=*/``
     Per-run outputs. A run counts as done once its ``run_log`` partition exists.
-``_staging/<run_date>/``
-    A run's results before they are published.
+``_staging/<run_date>/``, ``_deletes/<table>/<day>-*/``
+    The results of a run, or the rows that a single delete keeps, before they are published.
 
 Every write replaces one folder, so repeating a step after a stop leaves the same files.
 """
@@ -26,6 +29,8 @@ Every write replaces one folder, so repeating a step after a stop leaves the sam
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +46,9 @@ NO_DAY = "__none__"
 BASE_BATCH = "base"
 MERGED_BATCH = "merged"
 
+_REQUESTS = {"manifests": MANIFESTS, "segments": SEGMENTS}
+_SETTLED = StructType([StructField("day_key", StringType()), StructField("batch", StringType())])
+
 _DATE_LIKE_ANYWHERE = r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}))"
 
 
@@ -116,15 +124,20 @@ class PlaybackStore:
         """Add newly delivered play and chunk requests as delivery ``batch``.
 
         Each (day, delivery) folder is replaced as a whole, so sending the same delivery
-        again after a stop leaves one copy. Run deliveries between daily runs.
+        again after a stop leaves one copy. Days of it that a delete has rewritten since stay
+        as they are. Run deliveries between daily runs.
         """
+        self.finish_deletes()
         for name, df in (("manifests", manifests), ("segments", segments)):
             if df is None:
                 continue
+            df = df.withColumn("day_key", day_key(F.col("datetime")))
+            if path_exists(self.spark, self.path("settled", name)):
+                settled = self.spark.read.schema(_SETTLED).parquet(self.path("settled", name))
+                df = df.join(settled.where(F.col("batch") == batch), "day_key", "left_anti")
             # Sorting within each task (no shuffle) keeps one open file per task at a time;
             # a shuffle on the day would send a whole day to a single task.
-            (df.withColumn("day_key", day_key(F.col("datetime")))
-               .withColumn("batch", F.lit(batch))
+            (df.withColumn("batch", F.lit(batch))
                .sortWithinPartitions("day_key")
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("day_key", "batch").parquet(self.path(name)))
@@ -177,6 +190,12 @@ class PlaybackStore:
     def replace_day_partitions(self, name: str, rows: DataFrame, keys: list[str]) -> None:
         """Replace partitions ``keys`` of a day-partitioned table with ``rows`` (which carry
         ``day_key``); a partition with no rows left becomes empty."""
+        settled = [(key, unquote(folder.removeprefix("batch="))) for key in keys
+                   for folder in list_dirs(self.spark, self.path(name, f"day_key={key}"))
+                   if folder.startswith("batch=") and folder != f"batch={MERGED_BATCH}"]
+        if settled:
+            self.spark.createDataFrame(settled, _SETTLED).coalesce(1) \
+                .write.mode("append").parquet(self.path("settled", name))
         for key in keys:
             part = rows.where(F.col("day_key") == key).drop("day_key") \
                        .withColumn("batch", F.lit(MERGED_BATCH))
@@ -204,30 +223,56 @@ class PlaybackStore:
 
     # ---- single deletes ------------------------------------------------------------------
 
-    def _stage_and_replace(self, name: str, kept: DataFrame, keys: list[str], tag: str) -> int:
-        """Write ``kept`` (rows of partitions ``keys``) to staging, then replace those
-        partitions with it; returns the number of rows kept."""
-        stage = self.path("_staging", tag, name)
-        kept.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(kept.schema).parquet(stage)
-        self.replace_day_partitions(name, staged, keys)
-        return staged.count()
+    def _open_deletes(self, name: str) -> list[str]:
+        """Folders of deletes that stopped before all of their partitions were replaced."""
+        folders = [self.path("_deletes", name, d)
+                   for d in list_dirs(self.spark, self.path("_deletes", name))]
+        return [f for f in folders if committed(self.spark, f"{f}/kept")
+                and not committed(self.spark, f"{f}/removed")]
+
+    def _publish_delete(self, name: str, folder: str) -> int:
+        """Replace a delete's partitions with the rows it keeps; returns the rows removed."""
+        day = folder.rsplit("/", 1)[1][:10]
+        kept = self.spark.read.schema(_with_partition(_REQUESTS[name], "day_key")) \
+                   .parquet(f"{folder}/kept")
+        removed = self.spark.read.parquet(f"{folder}/before").first()["n"] - kept.count()
+        self.replace_day_partitions(name, kept, [day, MULTI_DAY])
+        self.spark.range(1).select(F.lit(removed).alias("n")).write.parquet(f"{folder}/removed")
+        return removed
+
+    def finish_deletes(self) -> None:
+        """Complete the single deletes that were stopped. Their partitions may have lost their
+        files, so this comes before anything else reads or writes them."""
+        for name in _REQUESTS:
+            for folder in self._open_deletes(name):
+                self._publish_delete(name, folder)
+
+    def _delete(self, name: str, day: str, keep: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply ``keep`` to the partitions that can hold ``day``; returns the rows removed.
+
+        The kept rows are written aside before any partition is touched. Called again after a
+        stop, the delete goes on from that copy.
+        """
+        stopped = [f for f in self._open_deletes(name) if f.rsplit("/", 1)[1].startswith(day)]
+        if stopped:
+            return sum(self._publish_delete(name, folder) for folder in stopped)
+        self.finish_deletes()
+        affected = self._read_partitioned(name, _REQUESTS[name], "day_key", "batch") \
+                       .drop("batch").where(self.partitions_holding(day))
+        folder = self.path("_deletes", name, f"{day}-{uuid.uuid4().hex}")
+        affected.agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/before")
+        keep(affected).write.parquet(f"{folder}/kept")
+        return self._publish_delete(name, folder)
 
     def purge_segments(self, purge_day: str) -> int:
         """Remove the segments whose text holds ``purge_day``; returns the rows removed."""
-        keys = [purge_day, MULTI_DAY]
-        affected = self.segments_partitioned().where(F.col("day_key").isin(*keys))
-        before = affected.count()
-        kept = affected.where(~F.coalesce(F.col("datetime").contains(purge_day), F.lit(False)))
-        return before - self._stage_and_replace("segments", kept, keys, f"purge-{purge_day}")
+        holds = F.coalesce(F.col("datetime").contains(purge_day), F.lit(False))
+        return self._delete("segments", purge_day, lambda rows: rows.where(~holds))
 
     def delete_orphan_manifests(self, day: str) -> int:
         """Remove the day's manifests whose non-NULL id no segment carries; returns the
         rows removed."""
         from vodlake.operators.cleanup import delete_orphan_manifests
 
-        keys = [day, MULTI_DAY]
-        affected = self.manifests_partitioned().where(F.col("day_key").isin(*keys))
-        before = affected.count()
-        kept = delete_orphan_manifests(affected, self.segments(), day)
-        return before - self._stage_and_replace("manifests", kept, keys, f"orphans-{day}")
+        return self._delete("manifests", day,
+                            lambda rows: delete_orphan_manifests(rows, self.segments(), day))
