@@ -31,10 +31,6 @@ CHUNK_BYTES = 1 << 21
 BLOCK = 4096
 # A set of n elements has a sketch of over 4 * n bits, within these bounds as powers of two.
 LEAST_BITS, MOST_BITS = 6, 20
-# Sets that meet in a segment and are in different components are compared in blocks of this size.
-BLOCK = 4096
-# A set of n elements has between n / 4 and n / 2 sketch, within these bounds.
-LEAST_COUNTERS, MOST_COUNTERS = 16, 4096
 
 MEETING = np.dtype([("signature", "<u8"), ("node", "<i8")])
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
