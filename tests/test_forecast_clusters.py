@@ -4,12 +4,15 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
+from tests.helpers import assert_same_rows
 from vodlake import queries
 from vodlake.operators.clusters import viewer_taste_clusters
 from vodlake.operators.forecast import title_demand_forecast
+from vodlake.operators.plain_sql import MONTH_PLAYBACKS_CTE
 
 PB_SCHEMA = "day date, contentid string, client string, genre string, channel string, " \
             "watch_seconds bigint"
@@ -89,3 +92,19 @@ def test_clusters_cover_every_viewer(spark):
     out = queries.viewer_taste_clusters(spark, folder)
     assert out.count() == viewers
     assert out.select("client").distinct().count() == viewers
+
+
+def test_forecast_accuracy_over_the_held_out_week(spark, duck):
+    path = tables_dir("sf0.01")
+    rows = queries.title_demand_forecast_accuracy(spark, path).collect()
+    expected = duck(path).sql(MONTH_PLAYBACKS_CTE + """
+        SELECT t.contentid, CAST(d.day AS DATE), count_if(p.day = d.day),
+          count_if(p.day = d.day - INTERVAL 7 DAY)
+        FROM (SELECT DISTINCT contentid FROM month_playbacks WHERE contentid IS NOT NULL) t
+        CROSS JOIN range(DATE '2025-03-25', DATE '2025-04-01', INTERVAL 1 DAY) d(day)
+        JOIN month_playbacks p ON p.contentid = t.contentid GROUP BY ALL""").fetchall()
+    assert_same_rows([(r.contentid, r.day, r.plays, r.last_week) for r in rows], expected)
+    mean_square = sum((r.forecast - r.plays) ** 2 for r in rows) / len(rows)
+    assert rows[0].rmse == pytest.approx(mean_square ** 0.5)
+    assert min(r.forecast for r in rows) >= 0
+    assert rows[0].rmse <= rows[0].last_week_rmse

@@ -57,6 +57,12 @@ def days_held(datetime_col: Column, days: list[str]) -> Column:
     return F.array_intersect(found, F.array(*[F.lit(d) for d in days]))
 
 
+def holds_any_day(datetime_col: Column) -> Column:
+    """True when the text contains some calendar date ``YYYY-MM-DD``; False for NULL."""
+    found = F.regexp_extract_all(datetime_col, F.lit(_DATE_LIKE_ANYWHERE), F.lit(1))
+    return F.coalesce(F.exists(found, valid_date_text), F.lit(False))
+
+
 _YMD = r"[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
 
 
@@ -105,6 +111,14 @@ def leading_minute(datetime_col: Column) -> Column:
     return F.when(valid_minute(minute), minute)
 
 
+def leading_second(datetime_col: Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS`` from the first nineteen characters, a 'T' at position 11
+    read as a space; NULL unless they form a valid time."""
+    seconds = F.substring(datetime_col, 17, 3)
+    return F.when(seconds.rlike("^:[0-5][0-9]$"),
+                  F.concat(leading_minute(datetime_col), seconds))
+
+
 def start_hour(datetime_col: Column) -> Column:
     """Characters 12-13 as an hour 0-23 when they are two digits in range, else NULL."""
     hh = F.substring(datetime_col, 12, 2)

@@ -87,3 +87,36 @@ def title_demand_forecast(spark: SparkSession, playbacks: DataFrame, history_sta
                         forecast("plays").alias("plays_forecast"),
                         forecast("watch").alias("watch_seconds_forecast"),
                         F.lit(len(days)).alias("history_days"))
+
+
+def forecast_against_plays(spark: SparkSession, playbacks: DataFrame, history_start: str,
+                           history_end: str, horizon: int = 7) -> DataFrame:
+    """The forecast made at ``history_end`` beside what was played: per title and following day
+    ``forecast``, ``plays`` and ``last_week`` (plays seven days earlier), 0 where there are none."""
+    first = dt.date.fromisoformat(history_end) + dt.timedelta(days=1)
+    days = day_list(first, first + dt.timedelta(days=horizon - 1))
+    plays = (playbacks.where(F.col("contentid").isNotNull()).groupBy("contentid", "day")
+             .agg(F.count(F.lit(1)).alias("n"))
+             .select("contentid", "n", F.col("day").alias("_played"),
+                     F.explode(F.array(*[F.to_date(F.lit(d)) for d in days])).alias("day")))
+    actual = plays.select(
+        "day", "contentid", F.lit(0.0).alias("forecast"),
+        F.when(F.col("_played") == F.col("day"), F.col("n")).otherwise(0).alias("plays"),
+        F.when(F.date_add("_played", 7) == F.col("day"), F.col("n")).otherwise(0)
+        .alias("last_week"))
+    forecasts = title_demand_forecast(spark, playbacks, history_start, history_end, horizon).select(
+        F.col("forecast_day").alias("day"), "contentid", F.col("plays_forecast").alias("forecast"),
+        F.lit(0).cast("long").alias("plays"), F.lit(0).cast("long").alias("last_week"))
+    return actual.unionByName(forecasts).groupBy("day", "contentid").agg(
+        *[F.sum(c).alias(c) for c in ("forecast", "plays", "last_week")])
+
+
+def with_errors(scored: DataFrame) -> DataFrame:
+    """Adds the root mean square errors over all rows: ``rmse`` of the forecast, and
+    ``last_week_rmse`` of taking last week's plays for it. ``scored`` is read three times."""
+    def error(guess: str) -> Column:
+        off = F.col(guess) - F.col("plays")
+        return scored.agg(F.sqrt(F.avg(off * off))).scalar()
+
+    return scored.withColumn("rmse", error("forecast")) \
+                 .withColumn("last_week_rmse", error("last_week"))

@@ -350,3 +350,53 @@ SELECT f.cohort_week, r.week, count(*) AS viewers, s.cohort_viewers,
 FROM r JOIN f ON r.client = f.client JOIN s ON s.cohort_week = f.cohort_week
 GROUP BY f.cohort_week, r.week, s.cohort_viewers
 """
+
+QUARANTINE_MANIFESTS_SQL = """
+WITH f AS (SELECT *, list_filter([
+    CASE WHEN NOT (regexp_full_match(trim(segduration, ' '), '[+-]?[0-9]+')
+                   AND TRY_CAST(trim(segduration, ' ') AS INTEGER) IS NOT NULL)
+         THEN 'bad_segduration' END,
+    CASE WHEN coalesce(len(list_filter(range(1, length(datetime) + 1), lambda i:
+           regexp_full_match(substr(datetime, i, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND TRY_CAST(substr(datetime, i, 10) AS DATE) IS NOT NULL)), 0) = 0 THEN 'no_day' END,
+    CASE WHEN manifestid IS NULL THEN 'null_session' END,
+    CASE WHEN contentid IS NULL THEN 'null_title' END], lambda x: x IS NOT NULL) AS reasons
+  FROM manifests)
+SELECT * FROM f WHERE len(reasons) > 0
+"""
+
+VIEWING_SITTINGS_SQL = """
+WITH owner AS (SELECT manifestid, min(substr(client, 3)) AS client FROM manifests
+  WHERE manifestid IS NOT NULL GROUP BY manifestid
+  HAVING count(*) = count(client) AND count(DISTINCT substr(client, 3)) = 1),
+chunk AS (SELECT client, manifestid, TRY_CAST(CASE WHEN regexp_full_match(substr(datetime, 1, 19),
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN substr(datetime, 1, 19) END AS TIMESTAMP) AS t FROM segments JOIN owner USING (manifestid)),
+gap AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY client ORDER BY t) > INTERVAL 30 MINUTE,
+    false) AS fresh
+  FROM chunk WHERE t IS NOT NULL),
+numbered AS (SELECT *, count_if(fresh) OVER (PARTITION BY client ORDER BY t) AS sitting FROM gap),
+title AS (SELECT n.client, sitting, count(DISTINCT substr(m.contentid, 3)) AS titles
+  FROM (SELECT DISTINCT client, sitting, manifestid FROM numbered) n
+  JOIN manifests m USING (manifestid) GROUP BY n.client, sitting)
+SELECT client, strftime(min(t), '%Y-%m-%d %H:%M:%S'), strftime(max(t), '%Y-%m-%d %H:%M:%S'),
+  count(DISTINCT manifestid), any_value(titles), count(*)
+FROM numbered JOIN title USING (client, sitting) GROUP BY client, sitting
+"""
+
+SERIES_DROP_OFF_SQL = MONTH_PLAYBACKS_CTE + """,
+v AS (SELECT DISTINCT serietitle, TRY_CAST(season AS INTEGER) AS season,
+    TRY_CAST(episode AS INTEGER) AS episode, client, day FROM month_playbacks
+  WHERE contenttype = 'episode' AND serietitle IS NOT NULL AND client IS NOT NULL
+    AND watch_seconds > 0 AND regexp_full_match(season, '[0-9]{1,9}')
+    AND regexp_full_match(episode, '[0-9]{1,9}')),
+e AS (SELECT serietitle, season, episode, count(DISTINCT client) AS viewers,
+    lead(season) OVER w AS next_season, lead(episode) OVER w AS next_episode
+  FROM v GROUP BY serietitle, season, episode
+  WINDOW w AS (PARTITION BY serietitle ORDER BY season, episode))
+SELECT e.*, (SELECT count(DISTINCT a.client) FROM v a JOIN v b
+    ON a.client = b.client AND a.serietitle = b.serietitle AND b.day >= a.day
+  WHERE a.serietitle = e.serietitle AND a.season = e.season AND a.episode = e.episode
+    AND b.season = e.next_season AND b.episode = e.next_episode) AS continued
+FROM e
+"""

@@ -249,7 +249,8 @@ class DailyJob:
 
     def run(self, run_date: str) -> RunResult:
         """Run (or resume) the job for ``run_date``; a failure is reported in the summary's
-        ``error`` field and recorded under ``failed_runs``, never half-published."""
+        ``error`` field and recorded under ``failed_runs``. It keeps the segment purge, if that
+        was reached, and leaves all other tables as they were."""
         d, p, r = run_dates(run_date)
         if self.is_done(d):
             return RunResult(d, p, self.summary(d), self.processed_playbacks(p), True)
@@ -263,6 +264,10 @@ class DailyJob:
                 self._stage(d, p, r)
             self._publish(d, p, r, started)
         except Exception as exc:
+            # The purge does not depend on what failed later, so it stays in force.
+            if "segments_purged" in self._gathered and not committed(
+                    self.spark, self._staged(d, "summary")):
+                self.store.purge_segments(r)
             failed = self.spark.createDataFrame(
                 [tuple({**dict.fromkeys(RUN_SUMMARY.fieldNames()), **self._gathered,
                         "run_date": _dt.date.fromisoformat(d),

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from vodlake.functions import ids, text
 from vodlake.functions.dates import day_list, run_dates
 from vodlake.operators import (approx, catalog, cleanup, clusters, forecast, quality, reports,
-                               rollup)
+                               rollup, viewing)
 from vodlake.plans.daily_job import ABORT_BATCH, KEEP_VALID, DailyJob, RunResult
 from vodlake.plans.store import PlaybackStore
 from vodlake.schemas import MANIFESTS, PLAYBACK_COLUMNS, SEGMENTS
@@ -341,6 +342,29 @@ def concurrent_sessions_per_minute(spark: SparkSession, folder: str) -> DataFram
     return quality.concurrent_sessions_per_minute(open_tables(spark, folder).segments)
 
 
+def quarantine_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Check play requests before the daily job: sound and faulty rows are stored apart, and the
+    faulty ones returned with their reasons."""
+    checked = quality.manifest_faults(open_tables(spark, folder).manifests)
+    schema = StructType([*checked.schema.fields, StructField("faulty", BooleanType())])
+    path = PlaybackStore.in_workspace(spark, "quarantine").path("manifests")
+    checked.withColumn("faulty", F.size("reasons") > 0).write.partitionBy("faulty").parquet(path)
+    return spark.read.schema(schema).parquet(path).where("faulty").drop("faulty")
+
+
+# ---- viewing habits ------------------------------------------------------------------------
+
+def viewing_sittings(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """When each viewer really watched: unbroken sittings across sessions and titles."""
+    t = open_tables(spark, folder)
+    return viewing.viewing_sittings(t.manifests, t.segments, gap_minutes)
+
+
+def series_drop_off(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewers of each episode over the month, and how many went on to the next one."""
+    return viewing.series_drop_off(month_playbacks(spark, folder))
+
+
 # ---- approximate ---------------------------------------------------------------------------
 
 def approx_distinct_viewers_per_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,6 +524,15 @@ def title_demand_forecast(spark: SparkSession, folder: str, horizon: int = 7) ->
                                           MONTH_END, horizon)
 
 
+def title_demand_forecast_accuracy(spark: SparkSession, folder: str,
+                                   history_end: str = "2025-03-24") -> DataFrame:
+    """The title demand forecast measured on the week after ``history_end``, which it never saw."""
+    path = PlaybackStore.in_workspace(spark, "forecast").path("scored")
+    forecast.forecast_against_plays(spark, month_playbacks(spark, folder), MONTH_START,
+                                    history_end).write.parquet(path)
+    return forecast.with_errors(spark.read.parquet(path))
+
+
 def viewer_taste_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
     """Viewers grouped by the genres and channels they watch over the month."""
     return clusters.viewer_taste_clusters(month_playbacks(spark, folder), k)
