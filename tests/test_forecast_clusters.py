@@ -108,3 +108,34 @@ def test_forecast_accuracy_over_the_held_out_week(spark, duck):
     assert rows[0].rmse == pytest.approx(mean_square ** 0.5)
     assert min(r.forecast for r in rows) >= 0
     assert rows[0].rmse <= rows[0].last_week_rmse
+
+
+def test_segment_profiles_add_up(spark, duck):
+    path = tables_dir("sf0.01")
+    rows = queries.viewer_taste_clusters_profile(spark, path).collect()
+    con = duck(path)
+
+    def counts(column):
+        return dict(con.sql(MONTH_PLAYBACKS_CTE + f"""SELECT {column}, count(*) FROM month_playbacks
+            WHERE client IS NOT NULL AND {column} IS NOT NULL GROUP BY 1""").fetchall())
+
+    viewers, seconds = con.sql(MONTH_PLAYBACKS_CTE + """SELECT count(DISTINCT client),
+        sum(watch_seconds) FROM month_playbacks WHERE client IS NOT NULL""").fetchall()[0]
+    assert len(rows) >= 2
+    assert (sum(r.viewers for r in rows), sum(r.watch_seconds for r in rows)) == (viewers, seconds)
+    leading = alone = 0
+    for column, values in (("genre", "genres"), ("channel", "channels")):
+        total = {}
+        for r in rows:
+            assert r[values] == sorted(r[values], key=lambda v: (-v.playback_rows, v.name))
+            leading += r[values][0].playback_rows if r[values] else 0
+            for v in r[values]:
+                total[v.name] = total.get(v.name, 0) + v.playback_rows
+        assert total == counts(column)
+        alone += max(total.values())
+    assert leading >= 1.05 * alone
+
+
+def test_no_viewers_give_no_segments(spark):
+    empty = spark.createDataFrame([], PB_SCHEMA)
+    assert viewer_taste_clusters(empty).count() == 0

@@ -1,71 +1,81 @@
 """Audience segments: viewers grouped by the mix of genres and channels they watch.
 
-Each viewer's month of playbacks becomes a vector of watch-time shares per genre and per
-channel (each block sums to one for a viewer who watched anything), and MLlib's
-distributed k-means groups the vectors. Every segment is described by the genre and the
-channel with the largest share at its centre.
+Each viewer's playbacks become a vector of shares per genre and channel, and distributed k-means
+groups the vectors. Genres and channels are free text, so they are hashed to places in the vector
+instead of being listed first.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNKNOWN = "(unknown)"
+from vodlake.session import workspace_dir
+
+HASHED_FEATURES = 256
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{workspace_dir(spark)}/vodlake-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _shares(playbacks: DataFrame, dim: str, prefix: str) -> tuple[DataFrame, list[tuple]]:
-    """Per viewer, the share of watch time per value of ``dim`` as columns prefix0..N.
+def segmented_tastes(playbacks: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Playback rows and watch time per viewer, genre and channel, with the viewer's ``cluster``
+    (one of up to ``k``). Playbacks without a viewer are left out."""
+    tastes = _stored(playbacks.where(F.col("client").isNotNull())
+                     .groupBy("client", "genre", "channel")
+                     .agg(F.count(F.lit(1)).alias("playback_rows"),
+                          F.sum("watch_seconds").alias("watch_seconds")), "tastes")
+    if tastes.isEmpty():
+        return tastes.withColumn("cluster", F.lit(0))
+    hashed = FeatureHasher(inputCols=["genre", "channel"], outputCol="taste",
+                           numFeatures=HASHED_FEATURES).transform(tastes)
+    viewers = hashed.groupBy("client").agg(
+        Summarizer.mean(F.col("taste"), F.col("playback_rows").cast("double")).alias("features"))
+    model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(viewers)
+    return _stored(tastes.join(model.transform(viewers).select("client", "cluster"), "client"),
+                   "segments")
 
-    The values (genres or channels) form a small dimension; their list is read once to
-    name the pivoted columns.
-    """
-    watched = playbacks.select("client", F.coalesce(F.col(dim), F.lit(UNKNOWN)).alias("_v"),
-                               F.coalesce(F.col("watch_seconds"), F.lit(0)).alias("_w"))
-    per = watched.groupBy("client", "_v").agg(F.sum("_w").alias("_w"))
-    values = sorted(r["_v"] for r in per.select("_v").distinct().collect())
-    index = playbacks.sparkSession.createDataFrame(list(enumerate(values)), "_i int, _v string")
-    total = F.sum("_w").over(Window.partitionBy("client"))
-    shares = per.withColumn("_s", F.when(total > 0, F.col("_w") / total).otherwise(0.0)) \
-                .join(F.broadcast(index), "_v")
-    wide = shares.groupBy("client").pivot("_i", list(range(len(values)))).agg(F.first("_s"))
-    cols = []
-    for i in range(len(values)):
-        wide = wide.withColumnRenamed(str(i), f"{prefix}{i}")
-        cols.append(f"{prefix}{i}")
-    wide = wide.fillna(0.0, subset=cols)
-    return wide, list(zip(values, cols))
+
+def segment_profiles(tastes: DataFrame) -> DataFrame:
+    """One row per segment of :func:`segmented_tastes`: its viewers, watch time, and the playback
+    rows of each genre and channel, most first."""
+    def ranked(dimension: str) -> DataFrame:
+        order = F.struct((-F.col("n")).alias("n"), F.col(dimension).alias("name"))
+        return (tastes.where(F.col(dimension).isNotNull()).groupBy("cluster", dimension)
+                .agg(F.sum("playback_rows").alias("n")).groupBy("cluster")
+                .agg(F.transform(F.array_sort(F.collect_list(order)), lambda x: F.struct(
+                    x["name"].alias("name"), (-x["n"]).alias("playback_rows")))
+                    .alias(f"{dimension}s")))
+
+    totals = tastes.groupBy("cluster").agg(
+        F.count_distinct("client").alias("viewers"),
+        F.coalesce(F.sum("watch_seconds"), F.lit(0)).alias("watch_seconds"))
+    return (totals.join(ranked("genre"), "cluster", "left")
+            .join(ranked("channel"), "cluster", "left")
+            .select(F.col("cluster").alias("segment"), "viewers", "watch_seconds",
+                    *[F.coalesce(c, F.array().cast("array<struct<name:string,playback_rows:bigint>>"))
+                      .alias(c) for c in ("genres", "channels")]))
 
 
 def viewer_taste_clusters(playbacks: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """One row per viewer: ``cluster``, the cluster's leading genre and channel, and the
+    """One row per viewer: ``cluster``, the cluster's most played genre and channel, and the
     viewer's own playback rows and watch time."""
-    viewers = playbacks.where(F.col("client").isNotNull())
-    genres, gcols = _shares(viewers, "genre", "g")
-    channels, ccols = _shares(viewers, "channel", "c")
-    totals = viewers.groupBy("client").agg(
-        F.count(F.lit(1)).alias("playback_rows"),
+    tastes = segmented_tastes(playbacks, k, seed)
+    leading = segment_profiles(tastes).select(
+        F.col("segment").alias("cluster"), F.get("genres", F.lit(0))["name"].alias("leading_genre"),
+        F.get("channels", F.lit(0))["name"].alias("leading_channel"))
+    viewers = tastes.groupBy("client", "cluster").agg(
+        F.sum("playback_rows").alias("playback_rows"),
         F.coalesce(F.sum("watch_seconds"), F.lit(0)).alias("watch_seconds"))
-    feats = totals.join(genres, "client").join(channels, "client")
-    names = [c for _, c in gcols] + [c for _, c in ccols]
-    vec = VectorAssembler(inputCols=names, outputCol="features").transform(feats)
-    n_viewers = vec.count()
-    model = KMeans(k=max(1, min(k, n_viewers)), seed=seed, featuresCol="features",
-                   predictionCol="cluster").fit(vec)
-    centres = model.clusterCenters()
-    profile = []
-    for i, c in enumerate(centres):
-        g = max(range(len(gcols)), key=lambda j: c[j]) if gcols else None
-        ch = max(range(len(ccols)), key=lambda j: c[len(gcols) + j]) if ccols else None
-        profile.append((i, gcols[g][0] if g is not None else None,
-                        ccols[ch][0] if ch is not None else None))
-    spark = playbacks.sparkSession
-    desc = spark.createDataFrame(profile, "cluster int, leading_genre string, "
-                                          "leading_channel string")
-    assigned = model.transform(vec).select("client", F.col("cluster").cast("int"),
-                                           "playback_rows", "watch_seconds")
-    return assigned.join(F.broadcast(desc), "cluster").select(
-        "client", "cluster", "leading_genre", "leading_channel", "playback_rows",
-        "watch_seconds")
+    # There are at most k segments.
+    return viewers.join(F.broadcast(leading), "cluster").select(
+        "client", "cluster", "leading_genre", "leading_channel", "playback_rows", "watch_seconds")

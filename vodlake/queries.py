@@ -538,6 +538,11 @@ def viewer_taste_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataF
     return clusters.viewer_taste_clusters(month_playbacks(spark, folder), k)
 
 
+def viewer_taste_clusters_profile(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Each audience segment in one row: size, watch time, leading genres and channels."""
+    return clusters.segment_profiles(clusters.segmented_tastes(month_playbacks(spark, folder), k))
+
+
 def approx_viewers_from_daily_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct viewers per title over the month, estimated by merging per-day sketches."""
     sketches = approx.daily_viewer_sketches(month_playbacks(spark, folder))
