@@ -4,11 +4,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tests.helpers import assert_same_rows
 from vodlake.operators import catalog
+from vodlake.plans.daily_job import KEEP_VALID, DailyJob
+from vodlake.plans.store import PlaybackStore
 from vodlake.sources.objects import fetch_objects
 from vodlake.sources.tables import SchemaMismatch, open_tables, read_table
 from vodlake.schemas import MANIFESTS, SEGMENTS
@@ -30,16 +33,46 @@ def test_rows_are_kept_as_stored(spark, duck):
     assert_same_rows(got, duck(path).sql("SELECT * FROM manifests").fetchall())
 
 
-def test_fetch_from_folders_matches_table_fetch(spark):
-    t = open_tables(spark, tables_dir("sf0.01"))
+def _bucket_folders(t):
+    """Writes each document as a file, and gives the folder of each bucket."""
     root = tempfile.mkdtemp(prefix="vodlake-objects-")
     for r in t.metadata_docs.collect():
         path = os.path.join(root, r.bucket, r.object_key)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "wb") as f:
             f.write(bytes(r.body))
-    buckets = {r.bucket: os.path.join(root, r.bucket)
-               for r in t.channel_routes.select("bucket").distinct().collect()}
+    return {r.bucket: os.path.join(root, r.bucket)
+            for r in t.channel_routes.select("bucket").distinct().collect()}
+
+
+def test_daily_job_fetches_from_buckets(spark):
+    t = open_tables(spark, tables_dir("sf0.001"))
+    found = []
+    for docs in (t.metadata_docs, _bucket_folders(t)):
+        store = PlaybackStore.in_workspace(spark, "buckets")
+        store.ingest(t)
+        DailyJob(store, t.channel_routes, docs, KEEP_VALID).run("2025-03-16")
+        found.append((store.title_catalog().collect(), store.catalog_rejects().collect()))
+    for from_table, from_buckets in zip(*found):
+        assert from_table
+        assert_same_rows(from_buckets, from_table)
+
+
+def test_only_missing_objects_are_null(spark):
+    folder = tempfile.mkdtemp(prefix="vodlake-objects-")
+    os.makedirs(os.path.join(folder, "a-folder"))
+    where = spark.createDataFrame([("b", "absent"), (None, "x"), ("b", None)],
+                                  "bucket string, object_key string")
+    assert [r.body for r in fetch_objects(where, {"b": folder}).collect()] == [None] * 3
+    for bucket, key in (("b", "a-folder"), ("unknown", "x")):
+        bad = spark.createDataFrame([(bucket, key)], where.schema)
+        with pytest.raises(PySparkException):
+            fetch_objects(bad, {"b": folder}).collect()
+
+
+def test_fetch_from_folders_matches_table_fetch(spark):
+    t = open_tables(spark, tables_dir("sf0.01"))
+    buckets = _bucket_folders(t)
     missing = catalog.missing_content_ids(t.manifests, t.title_catalog)
     located = catalog.object_locations(missing, t.channel_routes) \
                      .withColumnRenamed("content_id", "requested_id")

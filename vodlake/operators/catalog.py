@@ -19,6 +19,7 @@ from vodlake.functions.xml import (BAD_ENCODING, CHILD_TAGS, DESCENDANT_TAGS, MA
 from vodlake.operators.joins import (CATALOG_BROADCAST_ROWS, ROUTES_BROADCAST_ROWS,
                                      broadcast_if_bounded)
 from vodlake.schemas import CATALOG_COLUMNS
+from vodlake.sources.objects import fetch_objects
 
 # Reject reasons, in the order they are tested.
 NULL_ID = "null_id"
@@ -208,9 +209,12 @@ def duration_table(docs: DataFrame) -> DataFrame:
                     duration_tokens(text).alias("tokens"), F.col("_seconds").alias("seconds"))
 
 
-def title_candidates(missing: DataFrame, routes: DataFrame, docs: DataFrame) -> DataFrame:
+def title_candidates(missing: DataFrame, routes: DataFrame,
+                     docs: DataFrame | dict[str, str]) -> DataFrame:
     """Every missing id with its route, document, catalog fields and reject reason.
 
+    ``docs`` is a table of documents, or the location of each bucket to fetch them from.
+
     Persist (or write) this frame when both the loaded rows and the rejects are needed,
     so each document is fetched and parsed once.
     """
@@ -220,7 +224,8 @@ def title_candidates(missing: DataFrame, routes: DataFrame, docs: DataFrame) ->
     located = routed.withColumn(
         "object_key", F.when(F.col("requested_id").isNotNull(),
                              metadata_object_key(F.col("folder"), F.col("requested_id"))))
-    fetched = fetch_from_table(located, docs)
+    fetched = fetch_objects(located, docs) if isinstance(docs, dict) \
+        else fetch_from_table(located, docs)
     p = parsed_documents(fetched)
     reason = (F.when(F.col("requested_id").isNull(), F.lit(NULL_ID))
               .when(F.col("bucket").isNull(), F.lit(UNKNOWN_ROUTE))

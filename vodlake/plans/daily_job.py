@@ -69,10 +69,11 @@ def _write_observed(df: DataFrame, path: str, name: str) -> int:
 
 
 class DailyJob:
-    """The daily job over a :class:`PlaybackStore`, an object-store table of metadata
-    documents (``bucket``, ``object_key``, ``body``) and the channel routing table."""
+    """The daily job over a :class:`PlaybackStore`, the channel routing table and the metadata
+    documents: a table of them (``bucket``, ``object_key``, ``body``), or a dictionary with the
+    location of each bucket, from which the wanted ones are fetched."""
 
-    def __init__(self, store: PlaybackStore, routes: DataFrame, docs: DataFrame,
+    def __init__(self, store: PlaybackStore, routes: DataFrame, docs: DataFrame | dict[str, str],
                  on_error: str = ABORT_BATCH):
         if on_error not in (ABORT_BATCH, KEEP_VALID):
             raise ValueError(f"on_error must be {ABORT_BATCH!r} or {KEEP_VALID!r}")

@@ -29,17 +29,19 @@ def _reader(bucket_roots: dict[str, str]):
         for pdf in batches:
             bodies = []
             for bucket, key in zip(pdf["bucket"], pdf["object_key"]):
-                root = roots.get(bucket)
-                if root is None or key is None:
+                if bucket is None or key is None:
                     bodies.append(None)
                     continue
+                if bucket not in roots:
+                    raise ValueError(f"no location is given for bucket {bucket}")
+                root = roots[bucket]
                 if root not in systems:
                     systems[root] = pafs.FileSystem.from_uri(root)
                 fs, base = systems[root]
                 try:
                     with fs.open_input_stream(f"{base.rstrip('/')}/{key}") as f:
                         bodies.append(f.read())
-                except (FileNotFoundError, OSError):
+                except FileNotFoundError:
                     bodies.append(None)
             yield pdf.assign(body=pd.Series(bodies, dtype=object))
 
@@ -50,7 +52,8 @@ def fetch_objects(locations: DataFrame, bucket_roots: dict[str, str],
                   partitions: int | None = None) -> DataFrame:
     """Adds ``body`` (the object's bytes, NULL when absent) to rows with ``bucket`` and
     ``object_key``; ``bucket_roots`` maps a bucket name to its URI (``s3://name`` or a
-    folder)."""
+    folder). Any other failure, such as a timeout or a missing permission, fails the task,
+    which Spark then tries again."""
     schema = StructType([*locations.schema.fields, StructField("body", BinaryType(), True)])
     spread = locations.repartition(partitions, "bucket", "object_key") if partitions \
         else locations.repartition("bucket", "object_key")

@@ -147,10 +147,11 @@ class RequestsPerMinuteStream:
 
 class CatalogEnrichmentStream:
     """Tries each newly requested, uncatalogued title once as play requests stream in,
-    appending the titles that load to the store's catalog and keeping the rejects."""
+    appending the titles that load to the store's catalog and keeping the rejects. ``docs`` is a
+    table of documents or the location of each bucket."""
 
     def __init__(self, store: PlaybackStore, catalog_given: DataFrame, routes: DataFrame,
-                 docs: DataFrame):
+                 docs: DataFrame | dict[str, str]):
         self.store = store
         self.spark = store.spark
         self.catalog_given = catalog_given
