@@ -109,3 +109,16 @@ def test_a_delete_stopped_while_replacing_a_partition_loses_nothing(spark, loade
     else:
         assert store.delete_orphan_manifests(day) == before - len(expected)
     assert_same_rows(store.manifests().collect(), expected)
+
+
+def test_queries_go_on_in_the_store_they_are_given(spark, tmp_path):
+    folder, root = tables_dir("sf0.001"), str(tmp_path / "stream")
+    first = q.streaming_requests_per_minute(spark, folder, root).collect()
+    assert first
+    assert_same_rows(q.streaming_requests_per_minute(spark, folder, root).collect(), first)
+
+    root = str(tmp_path / "backfill")
+    first = q.backfill_daily_job(spark, folder, "2025-03-16", "2025-03-16", root).collect()
+    both = q.backfill_daily_job(spark, folder, "2025-03-16", "2025-03-17", root).collect()
+    assert {str(r.run_date) for r in both} == {"2025-03-16", "2025-03-17"}
+    assert_same_rows([r for r in both if str(r.run_date) == "2025-03-16"], first)

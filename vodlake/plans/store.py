@@ -113,10 +113,18 @@ class PlaybackStore:
 
     # ---- loading -------------------------------------------------------------------------
 
+    def is_loaded(self) -> bool:
+        """True once :meth:`ingest` has finished."""
+        return committed(self.spark, self.path("title_catalog", f"batch={BASE_BATCH}"))
+
     def ingest(self, tables: Tables) -> None:
-        """Load a delivery's manifests, segments and catalog into an empty store."""
+        """Load a delivery's manifests, segments and catalog into a store that has none yet, or
+        only part of them after a stop."""
+        if self.is_loaded():
+            raise FileExistsError(f"{self.root} is loaded already")
         self.add_delivery(tables.manifests, tables.segments, BASE_BATCH)
-        tables.title_catalog.select(*CATALOG_COLUMNS).write.mode("errorifexists") \
+        tables.title_catalog.select(*CATALOG_COLUMNS).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static") \
             .parquet(self.path("title_catalog", f"batch={BASE_BATCH}"))
 
     def add_delivery(self, manifests: DataFrame | None, segments: DataFrame | None,

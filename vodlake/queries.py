@@ -393,11 +393,18 @@ def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the stored daily job ------------------------------------------------------------------
 
-def _new_store(spark: SparkSession, folder: str, name: str) -> tuple[Tables, PlaybackStore]:
-    """A fresh store in the shared working folder, loaded with the delivery's tables."""
+def _store(spark: SparkSession, name: str, root: str | None) -> PlaybackStore:
+    """The store at ``root``, or a new one in the shared working folder."""
+    return PlaybackStore(spark, root) if root else PlaybackStore.in_workspace(spark, name)
+
+
+def _new_store(spark: SparkSession, folder: str, name: str,
+               root: str | None = None) -> tuple[Tables, PlaybackStore]:
+    """A store loaded with the delivery's tables; one at ``root`` is loaded only once."""
     t = open_tables(spark, folder)
-    store = PlaybackStore.in_workspace(spark, name)
-    store.ingest(t)
+    store = _store(spark, name, root)
+    if not store.is_loaded():
+        store.ingest(t)
     return t, store
 
 
@@ -437,10 +444,11 @@ def run_summary(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DA
 
 
 def backfill_daily_job(spark: SparkSession, folder: str, first_run_date: str = "2025-03-02",
-                       last_run_date: str = "2025-04-01") -> DataFrame:
+                       last_run_date: str = "2025-04-01", root: str | None = None) -> DataFrame:
     """The daily job for every run date of a range, in order, each on the tables the
-    previous run left; the playbacks of every run, tagged with its run date."""
-    t, store = _new_store(spark, folder, "backfill")
+    previous run left; the playbacks of every run, tagged with its run date. Called again with
+    the same store folder ``root``, it goes on from the first date not finished."""
+    t, store = _new_store(spark, folder, "backfill", root)
     job = DailyJob(store, t.channel_routes, t.metadata_docs, ABORT_BATCH)
     for result in job.backfill(first_run_date, last_run_date):
         _raise_on_error(result)
@@ -489,27 +497,31 @@ def delete_orphan_manifests_stored(spark: SparkSession, folder: str,
 
 # ---- streams -------------------------------------------------------------------------------
 
-def streaming_watch_seconds(spark: SparkSession, folder: str) -> DataFrame:
+# Called again with the same folder ``root``, a stream goes on where it stopped.
+
+def streaming_watch_seconds(spark: SparkSession, folder: str,
+                            root: str | None = None) -> DataFrame:
     """Watch time of every play request, kept current while chunk requests stream in from
     the delivery's segments files; returns the result once the files are processed."""
     t = open_tables(spark, folder)
-    job = WatchSecondsStream(spark, PlaybackStore.in_workspace(spark, "watch-stream").root)
+    job = WatchSecondsStream(spark, _store(spark, "watch-stream", root).root)
     job.start(stream_table(spark, folder, SEGMENTS, "segments.parquet")).awaitTermination()
     return job.watch_seconds(t.manifests)
 
 
-def streaming_requests_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_requests_per_minute(spark: SparkSession, folder: str,
+                                  root: str | None = None) -> DataFrame:
     """Chunk requests per minute, counted as the segments files stream in."""
-    job = RequestsPerMinuteStream(spark,
-                                  PlaybackStore.in_workspace(spark, "minute-stream").root)
+    job = RequestsPerMinuteStream(spark, _store(spark, "minute-stream", root).root)
     job.start(stream_table(spark, folder, SEGMENTS, "segments.parquet")).awaitTermination()
     return job.requests_per_minute()
 
 
-def streaming_catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_catalog_enrichment(spark: SparkSession, folder: str,
+                                 root: str | None = None) -> DataFrame:
     """Each missing title tried once as play requests stream in; the titles loaded."""
     t = open_tables(spark, folder)
-    store = PlaybackStore.in_workspace(spark, "catalog-stream")
+    store = _store(spark, "catalog-stream", root)
     job = CatalogEnrichmentStream(store, t.title_catalog, t.channel_routes, t.metadata_docs)
     job.start(stream_table(spark, folder, MANIFESTS, "manifests.parquet")).awaitTermination()
     return job.loaded()
