@@ -2,6 +2,7 @@
 
 import os
 import random
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -148,4 +149,21 @@ def test_training_without_labels_keeps_everything(spark, docs):
 ])
 def test_license_notices(text, license):
     found = licenses.identify(text)
-    assert (found and found[0]) == license
+    assert (found[0].license if found else None) == license
+
+
+def licenses_of(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licenses for r in licenses.scan_licenses(table).orderBy("doc_id").collect()]
+
+
+def test_notices_across_lines_and_within_long_ones(spark):
+    folder = files("vodlake.llm").joinpath("license_texts")
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0"]
+    whole = [folder.joinpath(f"{name}.txt").read_text() for name in names]
+    comments = ["/*\n" + "".join(f" * {line}\n" for line in t.splitlines()) + " */" for t in whole]
+    one_line = [" ".join(t.split()) for t in whole]
+    around = "we walked along the river and "
+    inside = f"{around * 40}this photo, released under the MIT License, shows a dog {around * 40}"
+    found = licenses_of(spark, [*whole, *comments, *one_line, inside, None, around])
+    assert found == [[name] for name in names * 3] + [["MIT"], [], []]
