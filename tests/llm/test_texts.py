@@ -167,3 +167,23 @@ def test_notices_across_lines_and_within_long_ones(spark):
     inside = f"{around * 40}this photo, released under the MIT License, shows a dog {around * 40}"
     found = licenses_of(spark, [*whole, *comments, *one_line, inside, None, around])
     assert found == [[name] for name in names * 3] + [["MIT"], [], []]
+
+
+def test_common_notices_are_told_apart_and_others_reported(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\nit under the "
+              "terms of the GNU {}General Public License as published by\nthe Free Software "
+              "Foundation, either version {} of the License, or\n(at your option) any later version.")
+    expected = {
+        "All rights reserved.": ["all-rights-reserved"],
+        header.format("", "3"): ["GPL-3.0-or-later"],
+        header.format("Affero ", "3"): ["AGPL-3.0-or-later"],
+        header.format("Lesser ", "2.1"): ["LGPL-2.1-or-later"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Released under the CC0 1.0 Universal License.": ["CC0-1.0"],
+        "Released under the ISC License.": ["ISC"],
+        "Copyright (c) 2020 A. Writer\n\nReleased under the MIT License.": ["MIT"],
+        "You may use this under the Riverside Licence.": ["unknown"],
+    }
+    assert licenses_of(spark, list(expected)) == list(expected.values())

@@ -27,33 +27,63 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
         "file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+        "file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed "
+        "to in writing, software distributed under the License is distributed on an \"AS IS\" "
+        "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the "
+        "License for the specific language governing permissions and limitations under the "
+        "License.",
     ),
-    "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met:",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International "
-                  "License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial "
-                     "4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                     "International License."),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
+    # The first sentence of all BSD licenses does not tell which one it is.
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are "
+            "permitted provided that the following conditions are met:",),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.",),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.",),
+    "CC0-1.0": ("Licensed under CC0 1.0.", "Released under the CC0 1.0 Universal License.",
+                "To the extent possible under law, the author has waived all copyright and related "
+                "or neighboring rights to this work.",
+                "creativecommons.org/publicdomain/zero/1.0"),
+    "ISC": ("Released under the ISC License.",),
     "MIT": (
+        "MIT License",
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without "
         "restriction.",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, "
-                "v. 2.0.",),
+                "v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                "v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain "
+                "one at https://mozilla.org/MPL/2.0/.",
+                "Licensed under the Mozilla Public License, version 2.0."),
+    "all-rights-reserved": ("All rights reserved.",),
 }
+for _terms, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike",
+                      "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                      "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                      "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NOTICES[f"CC-{_terms}-{_version}"] = (
+            f"Licensed under CC {_terms} {_version}.",
+            f"This work is licensed under a Creative Commons {_name} {_version} International "
+            "License.",
+            f"creativecommons.org/licenses/{_terms.lower()}/{_version}")
+for _short, _name, _versions in (("GPL", "General", ("2", "3")), ("AGPL", "Affero General", ("3",)),
+                                 ("LGPL", "Lesser General", ("2.1", "3"))):
+    for _version in _versions:
+        _spdx = f"{_short}-{_version}" + ".0" * ("." not in _version)
+        _header = ("is free software; you can redistribute it and/or modify it under the terms of "
+                   f"the GNU {_name} Public License as published by the Free Software Foundation")
+        NOTICES[_spdx] = (
+            f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+            f"Licensed under the {_short}v{_version}.",
+            f"{_header}; version {_version} of the License.")
+        NOTICES[f"{_spdx}-or-later"] = (
+            f"{_header}, either version {_version} of the License, or (at your option) any later "
+            "version.",)
+
 # The least share of a notice that must be saved for its words to be compared.
 MIN_SAVED = 0.05
 LEVEL = 3
