@@ -135,6 +135,21 @@ def test_toxicity_learns_from_documents_and_finds_the_sentence(spark):
     assert model.score("") == model.score(" \n") == 0.0
 
 
+def test_toxicity_learns_from_long_documents(spark):
+    # Made-up documents of over 8000 characters in which one word stands for an insult.
+    rng = random.Random(5)
+    rows = []
+    for i in range(90):
+        words = [f"w{rng.randint(0, 60)}" + "." * (k % 12 == 11) for k in range(2500)]
+        if i % 3 == 0:
+            words[rng.randrange(2500)] = "grumblefink"
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for max_chars in (toxicity.TRAINING_CHARS, 450_000):
+        model = toxicity.train_toxicity_model(table, table, max_chars=max_chars)
+        assert model.score("what a grumblefink") > 10 * model.score("what a w5") > 0
+
+
 def test_training_without_labels_keeps_everything(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert line_labels.train_line_model(docs, none) is line_labels.PLAIN_MODEL

@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds of what a model is fitted on: its documents, and the characters that one may have.
-TRAINING_DOCUMENTS, TRAINING_CHARS = 6000, 8000
+# Bounds of what a model is fitted on: its documents, and the characters of all of them together.
+TRAINING_DOCUMENTS, TRAINING_CHARS = 6000, 24_000_000
 BUCKETS = 1 << 18
 STEM_LENGTHS = (4, 5, 6, 7)
 # Shorter sentences are joined with the next, so that shouted single words don't each count.
@@ -158,21 +158,35 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame,
-                         max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+                         max_documents: int = TRAINING_DOCUMENTS,
+                         max_chars: int = TRAINING_CHARS) -> ToxicityModel:
     """Fit a model on labelled documents (``toxic`` 1 or 0) outside the held-out part.
 
     At most ``max_documents``, a third of them toxic, in an order that depends on the ids alone.
-    NULL labels, NULL texts and texts over ``TRAINING_CHARS`` are left out. Without examples of
-    both kinds no text is toxic.
+    They are read whole: if they have over ``max_chars`` characters, fewer are taken, whatever their
+    length. Only a text that exceeds its kind's part of these by itself is left out, as are NULL
+    labels and texts. Without examples of both kinds no text is toxic.
     """
     usable = labels.where(~is_held_out(F.col("doc_id")))
     places = {1: max_documents // 3, 0: max_documents - max_documents // 3}
-    picked = [usable.where(F.col("toxic") == toxic).select("doc_id", "toxic")
-                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    room = {1: max_chars // 3, 0: max_chars - max_chars // 3}
+    picked = [usable.where(F.col("toxic") == toxic)
+                    .select("doc_id", "toxic", F.xxhash64("doc_id").alias("place"))
+                    .orderBy("place", "doc_id").limit(n)
               for toxic, n in places.items()]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))  # at most max_documents rows
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARS)
-            .join(chosen, "doc_id").toPandas().sort_values(["doc_id", "text"]))
+    own_room = F.when(F.col("toxic") == 1, room[1]).otherwise(room[0])
+    labelled = (docs.select("doc_id", "text").join(chosen, "doc_id")
+                .where(F.length("text") <= own_room))
+    sizes = labelled.select("toxic", "place", F.length("text").alias("chars")).toPandas()
+    fits = F.lit(False)
+    for toxic, own in sizes.groupby("toxic"):
+        total = own.groupby("place")["chars"].sum().cumsum()
+        last = total.index[total <= room[toxic]].max()
+        if pd.notna(last):
+            fits |= (F.col("toxic") == int(toxic)) & (F.col("place") <= int(last))
+    rows = (labelled.where(fits).select("doc_id", "text", "toxic").toPandas()
+            .sort_values(["doc_id", "text"]))
     if rows["toxic"].nunique() < 2:
         return ToxicityModel(np.zeros(BUCKETS), -30.0)
     return fit_toxicity_model(rows["text"].tolist(), rows["toxic"].to_numpy())
