@@ -150,6 +150,13 @@ def test_toxicity_learns_from_long_documents(spark):
         assert model.score("what a grumblefink") > 10 * model.score("what a w5") > 0
 
 
+def test_line_model_reads_all_parts_of_long_documents():
+    assert line_labels.sequence_starts("short", 100) == [0, 32, 64, 96]
+    starts = [line_labels.sequence_starts(f"text {i}", 1280) for i in range(200)]
+    assert all([s // 320 for s in own] == [0, 1, 2, 3] for own in starts)
+    assert {s for own in starts for s in own} == set(range(0, 1280, 32))
+
+
 def test_training_without_labels_keeps_everything(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert line_labels.train_line_model(docs, none) is line_labels.PLAIN_MODEL

@@ -7,6 +7,7 @@ words lie in content lines and it passes two plain rules on length and repetitio
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 # Bound of the labelled documents a model is fitted on.
 TRAINING_DOCUMENTS = 1000
-# Longer documents are fitted as sequences of this many lines, at most so many of each.
+# Longer documents are fitted as sequences of this many lines, at most so many of each, which are
+# spread over the whole text.
 SEQUENCE_LINES, SEQUENCES_EACH = 32, 4
 
 MIN_WORDS = 50
@@ -169,6 +171,18 @@ def fit_line_model(features: np.ndarray, present: np.ndarray, labels: np.ndarray
     return LineModel(weights[:FEATURES], weights[FEATURES:])
 
 
+def sequence_starts(text: str, n_lines: int) -> list[int]:
+    """The first lines of the sequences that a text is fitted by: all of them, or one from each of
+    ``SEQUENCES_EACH`` equal parts of the text, chosen by a hash of it."""
+    n = -(-n_lines // SEQUENCE_LINES)
+    if n <= SEQUENCES_EACH:
+        return list(range(0, n_lines, SEQUENCE_LINES))
+    seed = zlib.crc32(text.encode())
+    bounds = [part * n // SEQUENCES_EACH for part in range(SEQUENCES_EACH + 1)]
+    return [SEQUENCE_LINES * (low + zlib.crc32(b"%d" % part, seed) % (high - low))
+            for part, (low, high) in enumerate(zip(bounds, bounds[1:]))]
+
+
 def train_line_model(docs: DataFrame, labels: DataFrame,
                      max_documents: int = TRAINING_DOCUMENTS) -> LineModel:
     """Fit a model on at most ``max_documents`` labelled documents (``quality`` 1 or 0).
@@ -185,9 +199,9 @@ def train_line_model(docs: DataFrame, labels: DataFrame,
         for batch in batches:
             rows = []
             for text, quality in zip(batch["text"], batch["quality"], strict=True):
-                features = describe_lines(text)[2][:SEQUENCE_LINES * SEQUENCES_EACH]
+                features = describe_lines(text)[2]
                 rows += [(features[i:i + SEQUENCE_LINES].astype("<f4").tobytes(), quality)
-                         for i in range(0, len(features), SEQUENCE_LINES)]
+                         for i in sequence_starts(text, len(features))]
             yield pd.DataFrame(rows, columns=["lines", "quality"])
 
     found = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(chosen, "doc_id")
