@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vodlake.llm import (
     bpe_codec,
+    context_model,
     licenses,
     line_labels,
     ngram_join,
@@ -106,3 +107,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return ngram_join.link_near_copies(read(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every text is to a byte-context model and to word counts, both learned from
+    nine tenths of the documents."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model = context_model.train_context_model(docs.where(~held_out))
+    return context_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
