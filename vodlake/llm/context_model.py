@@ -398,7 +398,7 @@ def score_texts(docs: DataFrame, model: ContextModel, row_id: str = "doc_id",
                .repartition(slices, "slice").sortWithinPartitions("slice", "block")
                .mapInArrow(answer, _RECORD))
     scored = (asked.where("slice = -1").unionByName(answers)
-              .repartition("block").sortWithinPartitions("block", "slice")
+              .repartition(slices, "block").sortWithinPartitions("block", "slice")
               .mapInArrow(add_up, "id long, n_tokens long, n_known long, base_score double, "
                                   "score double"))
     return scored.withColumnRenamed("id", row_id)
