@@ -106,12 +106,34 @@ class GramCounts:
         return self._limit > TASK_GRAMS
 
 
+def different(found: np.ndarray) -> np.ndarray:
+    """The different grams in order. (Faster than numpy's own function, which hashes.)"""
+    found = np.sort(found)
+    return found[np.r_[True, found[1:] != found[:-1]][:len(found)]]
+
+
 def different_grams(texts: list[bytes], order: int) -> np.ndarray:
     """The different contexts with a symbol in the texts, in order."""
-    found = np.unique(np.concatenate([_NONE, *map(np.unique, grams(texts, order))]))
+    found = different(np.concatenate([_NONE, *map(different, grams(texts, order))]))
     return found[found & np.uint64(255) != START]
 
 
+def text_sums(texts: list[bytes], order: int, found: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each text, the sum of its grams' values. ``found`` holds them all in order."""
+    ends = np.cumsum([len(t) + 1 + order for t in texts]) - order
+    sums, at = np.zeros(len(texts) + 1), 0
+    for window in grams(texts, order):
+        by_gram = np.argsort(window)
+        window = window[by_gram]
+        first = np.flatnonzero(np.r_[True, window[1:] != window[:-1]])
+        place, known = find(found, window[first])  # start markers are not known
+        value = np.repeat(np.where(known, values[place], 0), np.diff(np.r_[first, len(window)]))
+        text = np.searchsorted(ends, np.arange(at, at + len(window)), side="right")
+        sums += np.bincount(text[by_gram], value, len(sums))
+        at += len(window)
+    return sums[:-1]
+
+
 def gram_slices(found: np.ndarray, slices: int) -> Iterator[tuple[int, np.ndarray]]:
     """The positions of the grams that each slice holds."""
     to = mix(found >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(slices)
@@ -203,7 +225,7 @@ def train_context_model(docs: DataFrame, text: str = "text", order: int = ORDER)
         pairs, sums = np.zeros(1 << 16, np.int64), Counter()
         for number, _, keys, numbers in _rows(batches):
             if number < slices:
-                found = np.unique(np.frombuffer(keys, np.uint64) & np.uint64(0xFFFFFF))
+                found = different(np.frombuffer(keys, np.uint64) & np.uint64(0xFFFFFF))
                 pairs += np.bincount((found & np.uint64(0xFFFF)).astype(int), minlength=1 << 16)
             else:
                 count = np.frombuffer(numbers, np.int64)
@@ -368,14 +390,7 @@ def score_texts(docs: DataFrame, model: ContextModel, row_id: str = "doc_id",
             logs = np.zeros(len(found))
             for number, part in gram_slices(found, slices):
                 logs[part] = np.frombuffer(answers[number], np.float32)
-            lengths = [len(t) + 1 + order for t in texts]
-            text_ends, at, score = np.cumsum(lengths) - order, 0, np.zeros(len(texts))
-            for window in grams(texts, order):
-                place, known = find(found, window)
-                score += np.bincount(
-                    np.searchsorted(text_ends, np.arange(at, at + len(window)), side="right"),
-                    np.where(known, logs[place], 0), len(texts) + 1)[:len(texts)]
-                at += len(window)
+            score = text_sums(texts, order, found, logs)
             split = [t.split() for t in texts]
             counts = {}
             for number, part in word_slices(set().union(*split), slices):
