@@ -114,7 +114,9 @@ def test_nearest_vectors_equal_brute_force(spark):
 
 def test_archives_round_trip(spark):
     tricky = "text\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 3
-    bodies = [None, "", "short", "short", "é" * 600, "é" * 600, tricky, "x\r\n\r\n", "é" * 600]
+    bodies = [None, "", "short", "short", "é" * 600, "é" * 600, tricky, "x\r\n\r\n", "é" * 600,
+              "WARC/1.1\r\nx", "\r\nWARC/1.1\r\n", "x\r\n\r\nWARC/1.1", "x\r\n", "x\r", "\r\n\r",
+              "x\r\n\r\nWA", "\n\r\nWARC/1.1\r\nWARC/1.1\r\n"]
     pages = spark.createDataFrame(
         [(i, f"http://b.example.com/{i % 3} a" if i else None, b) for i, b in enumerate(bodies)],
         "page_id long, url string, html string").repartition(2)

@@ -39,12 +39,13 @@ def url_key(url: Column) -> Column:
 
 
 def http_body(payload: Column) -> Column:
-    """The length header and the body of a response. A payload that holds what separates records is
-    sent in chunks that split it there."""
-    cut = F.split(payload, r"(?<=\r\n\r\nWA)(?=RC/1\.1\r\n)")
+    """The length header and the body of a response. If the payload, with the blank lines around it,
+    holds what separates records, it is sent in chunks that split every such version line."""
+    cut = F.split(payload, r"(?<=WA)(?=RC/1\.1)")
     chunks = F.transform(cut, lambda c: F.concat(F.lower(F.hex(F.octet_length(c).cast("long"))),
                                                  F.lit("\r\n"), c, F.lit("\r\n")))
-    return F.when(F.contains(payload, F.lit(_RECORD_END + _VERSION)),
+    blank = F.lit(_RECORD_END)
+    return F.when(F.contains(F.concat(blank, payload, blank), F.lit(_RECORD_END + _VERSION)),
                   F.concat(F.lit("Transfer-Encoding: chunked\r\n\r\n"), F.concat_ws("", chunks),
                            F.lit("0\r\n\r\n"))) \
             .otherwise(F.concat(F.lit("Content-Length: "), F.octet_length(payload),
