@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from importlib.resources import files
 
 import numpy as np
@@ -44,6 +45,30 @@ def test_safe_pieces_encode_as_the_whole():
         assert sum((whole.encode_ordinary(p) for p in pieces), []) == whole.encode_ordinary(text)
 
 
+def test_long_white_space_encodes_as_the_pattern_says(monkeypatch):
+    encoding = bpe_codec.load_encoding(path("byte_bpe_multi_50k.tiktoken"))
+    monkeypatch.setattr(bpe_codec, "LONG_TEXT_CHARS", 9)
+    monkeypatch.setattr(bpe_codec, "_LONG_SPACE",
+                        re.compile(f"[{bpe_codec.WHITE_SPACE}]{{3,}}"))
+    rng = random.Random(2)
+    for _ in range(500):
+        text = "".join(rng.choice(["a", "é", "1", "!", " ", "    ", "\n\n\n", "\t", "\u3000"])
+                       for _ in range(30))
+        assert sum(bpe_codec.encoded_pieces(encoding, text), []) == encoding.encode_ordinary(text)
+
+
+def test_millions_of_spaces(spark):
+    ranks = path("byte_bpe_multi_50k.tiktoken")
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 1_000_000
+    rows = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    both = {r.doc_id: r.of for r in rows.select(
+        "doc_id", bpe_codec.encode_and_decode(F.col("text"), ranks).alias("of")).collect()}
+    assert bytes(both[1].decoded).decode() == text and both[1].ids
+    assert both[2].ids == both[2].decoded == b""
+    own = packing.pack(rows, path("byte_bpe_50k.tiktoken")).where("doc_id = 1").collect()
+    assert sum(piece.length for piece in own) == own[0].doc_tokens > 1000
+
+
 def test_token_counts_equal_the_library(docs):
     whole = Tokenizer.from_file(path("word_bpe_49k.json"))
     counts = token_counts.count_tokens(F.col("text"), path("word_bpe_49k.json"))

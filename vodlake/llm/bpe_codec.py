@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +26,8 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # cut there without changing its tokens.
 _SAFE_CUT = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
 LONG_TEXT_CHARS = 1 << 16
+# More white space in a row than the library's regular expressions can take for sure.
+_LONG_SPACE = re.compile(f"[{WHITE_SPACE}]{{{LONG_TEXT_CHARS},}}")
 
 
 @lru_cache(maxsize=4)
@@ -53,6 +55,31 @@ def safe_pieces(text: str, max_chars: int = LONG_TEXT_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def encoded_pieces(encoding: tiktoken.Encoding, text: str,
+                   encode_piece: Callable[[str], list[int]] | None = None) -> Iterator[list[int]]:
+    """The ids of a text of any length, a piece at a time.
+
+    ``encode_piece`` takes the place of the encoding's own method for ordinary text. Very long white
+    space never reaches the split pattern, which makes one match of all but its last character (of all
+    of it at the end of a text).
+    """
+    encode_piece, at = encode_piece or encoding.encode_ordinary, 0
+    for run in _LONG_SPACE.finditer(text) if len(text) > LONG_TEXT_CHARS else ():
+        end = run.end() - (run.end() < len(text))
+        yield from map(encode_piece, safe_pieces(text[at:run.start()]))
+        yield encoding._encode_single_piece(text[run.start():end])
+        at = end
+    yield from map(encode_piece, safe_pieces(text[at:] if at else text))
+
+
+def _ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+    return b"".join(np.array(ids, "<u4").tobytes() for ids in encoded_pieces(encoding, text))
+
+
+def _raw(encoding: tiktoken.Encoding, ids: bytes) -> bytes:
+    return encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist())
+
+
 def encode(text: Column, ranks_path: str) -> Column:
     """The ids of each whole text as binary; a NULL text counts as empty. Strings that look like
     special tokens are ordinary text."""
@@ -60,12 +87,24 @@ def encode(text: Column, ranks_path: str) -> Column:
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
         encoding = load_encoding(ranks_path)
-        return texts.map(lambda t: b"".join(
-            np.array(encoding.encode_ordinary(piece), "<u4").tobytes() for piece in safe_pieces(t)))
+        return texts.map(lambda t: _ids(encoding, t))
 
     return ids(F.coalesce(text, F.lit("")))
 
 
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """A struct of the ``ids`` of each whole text, as :func:`encode` gives them, and the ``decoded``
+    bytes behind these. One Python worker does both."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoding = load_encoding(ranks_path)
+        ids = texts.map(lambda t: _ids(encoding, t))
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(lambda i: _raw(encoding, i))})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The raw bytes behind binary ids; they may end inside a character if the ids were cut.
     NULL ids count as none."""
@@ -73,7 +112,7 @@ def decode(ids: Column, ranks_path: str) -> Column:
     @F.pandas_udf("binary")
     def raw(ids: pd.Series) -> pd.Series:
         encoding = load_encoding(ranks_path)
-        return ids.map(lambda i: encoding.decode_bytes(np.frombuffer(i, "<u4").tolist()))
+        return ids.map(lambda i: _raw(encoding, i))
 
     return raw(F.coalesce(ids, F.lit(b"")))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vodlake.llm.bpe_codec import load_encoding, safe_pieces
+from vodlake.llm.bpe_codec import encoded_pieces, load_encoding
 
 CAPACITY = 2048
 # Rests a task holds at a time to choose from.
@@ -117,8 +118,8 @@ def pack(docs: DataFrame, ranks_path: str, end_id: int = 1, capacity: int = CAPA
         for batch in batches:
             kind = batch.column(0).type
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = [np.array(encoding.encode(piece, allowed_special="all"), "<u4").tobytes()
-                         for piece in safe_pieces(body.as_py() or "")]
+                found = [np.array(ids, "<u4").tobytes() for ids in encoded_pieces(
+                    encoding, body.as_py() or "", partial(encoding.encode, allowed_special="all"))]
                 ids = b"".join([*found, end])
                 total = len(ids) // width
                 full = total - total % capacity

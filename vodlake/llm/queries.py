@@ -34,12 +34,12 @@ def tokenizer(name: str) -> str:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text with byte-level BPE, decode it again, and give digests of both."""
     ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
-    ids = read(spark, folder, "documents").select(
-        "doc_id", bpe_codec.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
-        "doc_id", bpe_codec.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    both = read(spark, folder, "documents").select(
+        "doc_id", bpe_codec.encode_and_decode(F.col("text"), ranks).alias("of"))
+    return both.select(
+        "doc_id", bpe_codec.token_count(F.col("of.ids")).alias("n_tokens"),
+        F.sha2("of.ids", 256).alias("ids_sha256"),
+        F.sha2("of.decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
