@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from vodlake.llm.storage import stored
 
-TREE_ROWS = 4096
-LEAF_ROWS = 128
-CHILDREN = 8       # boxes in one box of the level above
+TREE_ROWS = 8192
+LEAF_ROWS = 512
+CHILDREN = 4       # boxes in one box of the level above
 PROBE_ROWS = 256   # probes sent to a tree together
 
 ANY = 1 << 62      # beyond every score
@@ -100,11 +100,16 @@ def unpack(block: dict, facts: int) -> tuple[np.ndarray, np.ndarray]:
     return own.T, vectors.reshape(len(own), block["dims"])
 
 
+def small(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers as floating point if their products are exact that way, which is far faster."""
+    limit = float(np.abs(vectors).max(initial=0)) ** 2 * vectors.shape[1]
+    return vectors.astype(float) if limit < 2 ** 52 else vectors
+
+
 def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of whole-number rows; by floating point where that is exact."""
-    limit = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[-1]
-    if limit < 2 ** 52:
-        return (a.astype(float) @ b.astype(float).T).astype(np.int64)
+    """Inner products of the rows of ``a`` and ``b``, each from :func:`small`."""
+    if a.dtype != b.dtype:
+        a, b = a.astype(np.int64), b.astype(np.int64)
     return a @ b.T
 
 
@@ -112,37 +117,40 @@ class Tree:
     """An R-tree over vectors in packed order. Level 0 holds the leaves."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.labels, self.vectors = ids, labels, vectors
+        self.ids, self.labels, self.vectors = ids, labels, small(vectors)
         # The smallest and the largest label and components in each box.
         low = high = np.column_stack([labels, vectors])
-        self.low, self.high = [], []
+        self.low, self.high, self.labels_in = [], [], []
         while not self.low or len(low) > 1:
             at = np.arange(0, len(low), CHILDREN if self.low else LEAF_ROWS)
             low, high = np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)
-            self.low.append(low)
-            self.high.append(high)
+            self.low.append(small(low[:, 1:]))
+            self.high.append(small(high[:, 1:]))
+            self.labels_in.append((low[:, 0], high[:, 0]))
 
     def limits(self, anchors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each level, the least and the greatest product that each box allows each anchor."""
         above, below = np.maximum(anchors, 0), np.minimum(anchors, 0)
-        return [(exact_products(above, low[:, 1:]) + exact_products(below, high[:, 1:]),
-                 exact_products(above, high[:, 1:]) + exact_products(below, low[:, 1:]))
+        return [(exact_products(above, low) + exact_products(below, high),
+                 exact_products(above, high) + exact_products(below, low))
                 for low, high in zip(self.low, self.high, strict=True)]
 
     def boxes(self, level: int, label: int, same_label: bool) -> np.ndarray:
         """Which boxes can hold rows of the label, or of others."""
-        low, high = self.low[level][:, 0], self.high[level][:, 0]
+        low, high = self.labels_in[level]
         return (low <= label) & (label <= high) if same_label else (low != label) | (high != label)
 
-    def best(self, own: int, label: int, anchor: np.ndarray, same_label: bool, k: int,
-             least: int, most: int, limits: list[tuple[np.ndarray, np.ndarray]]
-             ) -> list[tuple[int, int]]:
-        """The ``k`` best rows but ``own`` as (score, id), with a score from ``least`` to ``most``.
-        Ties go to smaller ids. ``limits`` are the anchor's for each box."""
+    def search(self, kept: list[tuple[int, int]], own: int, label: int, anchor: np.ndarray,
+               same_label: bool, k: int, least: int, most: int,
+               limits: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Keep the ``k`` best rows but ``own`` with a score from ``least`` to ``most``.
+
+        ``kept`` is a heap of (score, -id), worst first, so ties go to smaller ids; it may hold rows
+        of other trees. ``limits`` are the anchor's for each box.
+        """
         fit = [self.boxes(level, label, same_label) & (low <= most) & (high >= least)
                for level, (low, high) in enumerate(limits)]
-        kept: list[tuple[int, int]] = []       # a heap of (score, -id), worst first
-        queue = [(-ANY, len(limits) - 1, 0)]   # a heap of (-upper limit, level, box)
+        queue = [(-ANY, len(limits) - 1, 0)]  # a heap of (-upper limit, level, box)
         while queue:
             limit, level, box = heapq.heappop(queue)
             if len(kept) == k and -limit < kept[0][0]:
@@ -154,15 +162,16 @@ class Tree:
                     heapq.heappush(queue, (-int(limits[level - 1][1][child]), level - 1, child))
                 continue
             rows = slice(box * LEAF_ROWS, (box + 1) * LEAF_ROWS)
-            scores = exact_products(self.vectors[rows], anchor[None])[:, 0]
-            good = ((scores >= (max(least, kept[0][0]) if len(kept) == k else least))
-                    & (scores <= most) & (self.ids[rows] != own)
-                    & ((self.labels[rows] == label) == same_label))
-            for i in np.flatnonzero(good).tolist():
-                heapq.heappush(kept, (int(scores[i]), -int(self.ids[rows][i])))
-                if len(kept) > k:
-                    heapq.heappop(kept)
-        return [(score, -found) for score, found in kept]
+            scores = exact_products(self.vectors[rows], anchor)
+            floor = max(least, kept[0][0]) if len(kept) == k else least
+            good = np.flatnonzero((scores >= floor) & (scores <= most))
+            good = good[(self.labels[rows][good] == label) == same_label]
+            for score, found in zip(scores[good].tolist(), self.ids[rows][good].tolist(),
+                                    strict=True):
+                if found != own:
+                    heapq.heappush(kept, (int(score), -found))
+                    if len(kept) > k:
+                        heapq.heappop(kept)
 
 
 def search(trees: DataFrame, probes: DataFrame, same_label: bool, k: int) -> DataFrame:
@@ -182,14 +191,18 @@ def search(trees: DataFrame, probes: DataFrame, same_label: bool, k: int) -> Dat
                     own_trees.append(Tree(ids, labels, vectors))
                     continue
                 facts, anchors = unpack(block, len(_PROBES))
+                anchors, facts = small(anchors), facts.T.tolist()
+                kept: list[list] = [[] for _ in facts]
                 for tree in own_trees:
                     if tree.vectors.shape[1] != block["dims"]:
                         continue
                     limits = tree.limits(anchors)
-                    for i, (own, label, positive, least, most) in enumerate(facts.T.tolist()):
-                        found += [(own, positive, *pair) for pair in tree.best(
-                            own, label, anchors[i], same_label, k, least, most,
-                            [(low[i], high[i]) for low, high in limits])]
+                    for i, (own, label, _, least, most) in enumerate(facts):
+                        tree.search(kept[i], own, label, anchors[i], same_label, k, least, most,
+                                    [(low[i], high[i]) for low, high in limits])
+                found += [(own, positive, score, -other)
+                          for (own, _, positive, _, _), best in zip(facts, kept, strict=True)
+                          for score, other in best]
             yield pd.DataFrame(found, columns=["anchor_id", "positive_id", "score", "id"])
 
     # One number for each tree, and the largest is all the driver reads.
@@ -223,9 +236,10 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, row_id: str = "vec_i
     found = usable(rows.withColumn("is_anchor", is_anchor), row_id, vector, label, scale)
     found = stored(found, "vectors")
     trees = max(1, -(-found.count() // TREE_ROWS))
-    # The id keeps rows with equal vectors from meeting in one tree.
+    # The id keeps rows with equal vectors from meeting in one tree. Small trees are searched together.
     packed = stored(blocks(found.repartitionByRange(trees, "label", F.get("vector", F.lit(0)), "id"),
-                           _ROWS, TREE_ROWS, pack=True), "trees")
+                           _ROWS, TREE_ROWS, pack=True).withColumn("tree", F.col("tree") % trees),
+                    "trees")
     anchors = (found.where("is_anchor").groupBy("id")
                .agg(F.min(F.struct("label", "vector")).alias("own")).select("id", "own.*"))
     best = stored(search(packed, anchors.select(
