@@ -31,10 +31,10 @@ from vodlake.llm.slices import mix, slice_count
 from vodlake.llm.storage import stored
 
 ORDER = 5                 # bytes in the longest context
-BLOCK_BYTES = 4 << 20     # text scored together
-WINDOW_BYTES = 1 << 20    # text whose contexts are sorted at once
-TASK_GRAMS = 2 << 20      # contexts counted by one task before it passes them on
-TASK_WORDS = 300_000      # words likewise
+BLOCK_BYTES = 2 << 20     # text scored together
+WINDOW_BYTES = 1 << 18    # text whose contexts are sorted at once
+TASK_GRAMS = 1 << 20      # contexts counted by one task before it passes them on
+TASK_WORDS = 150_000      # words likewise
 SLICE_BYTES = 32 << 20    # training text per slice
 
 START, END = 0xFE, 0xFF   # bytes that no UTF-8 text holds
