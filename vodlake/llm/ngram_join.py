@@ -26,7 +26,7 @@ WORDS = 5
 # Elements in at least this share of the documents are common. There are at most (mean set size) /
 # share of them, however many documents there are.
 COMMON_SHARE = 0.005
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 # Sets that meet in a segment and are in different components are compared in blocks of this size.
 BLOCK = 4096
 # A set of n elements has a sketch of over 4 * n bits, within these bounds as powers of two.

@@ -26,7 +26,7 @@ REPEAT_BYTES = 200
 # Bytes under a hash; a power of two.
 GRAM_BYTES = 32
 # Text that is searched for anchors, or sorted, at a time.
-CHUNK_BYTES, SHARD_BYTES = 1 << 21, 1 << 21
+CHUNK_BYTES, SHARD_BYTES = 1 << 18, 1 << 18
 
 STRETCH = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i8"),
                     ("end", "<i8")])
