@@ -258,6 +258,24 @@ def append_catalog(catalog: DataFrame, loaded: DataFrame) -> DataFrame:
     return catalog.select(*CATALOG_COLUMNS).unionByName(loaded.select(*CATALOG_COLUMNS))
 
 
+def refreshed_catalog(catalog: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The catalog brought up to date with its titles' documents.
+
+    ``candidates`` holds each distinct catalog id once as ``requested_id``, with what its document
+    says (see :func:`title_candidates`). A title that loads gets one row in place of all it had: its
+    own id and the document's other fields. The rows of the others stay as they are, with the
+    ``reject_reason``.
+    """
+    loaded = loaded_titles(candidates).select(
+        F.col("requested_id").alias("contentid"), *CATALOG_COLUMNS[1:],
+        F.lit(None).cast("string").alias("reject_reason"))
+    # A NULL id meets its reason here; few titles fail, whatever the size of the catalog.
+    rejects = rejected_titles(candidates)
+    kept = catalog.join(rejects, F.col("contentid").eqNullSafe(F.col("requested_id"))) \
+                  .select(*CATALOG_COLUMNS, "reject_reason")
+    return loaded.unionByName(kept)
+
+
 def catalog_coverage(manifests: DataFrame, catalog: DataFrame, routes: DataFrame) -> DataFrame:
     """Per channel code: requested titles, how many are catalogued or missing, and whether
     the code has a route."""

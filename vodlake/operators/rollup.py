@@ -37,11 +37,17 @@ def segment_counts(segments: DataFrame, only_ids: DataFrame | None = None) -> Da
     Chunks are counted within each task before the shuffle, whatever their number.
     ``only_ids`` (rows with a ``manifestid``) then keeps the counts of those sessions.
     """
-    rows = segments.select("manifestid").where(F.col("manifestid").isNotNull())
-    counts = rows.groupBy("manifestid").agg(F.count(F.lit(1)).alias("segments"))
+    return total_counts(segments.select("manifestid", F.lit(1).cast("bigint").alias("segments")),
+                        only_ids)
+
+
+def total_counts(counts: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+    """The sum of each non-NULL session id's counts (``manifestid``, ``segments``)."""
+    total = (counts.where(F.col("manifestid").isNotNull()).groupBy("manifestid")
+             .agg(F.sum("segments").alias("segments")))
     if only_ids is not None:
-        counts = counts.join(only_ids.select("manifestid").distinct(), "manifestid", "left_semi")
-    return counts
+        total = total.join(only_ids.select("manifestid").distinct(), "manifestid", "left_semi")
+    return total
 
 
 def with_segment_counts(manifests: DataFrame, counts: DataFrame) -> DataFrame:
@@ -112,8 +118,14 @@ def playbacks_for_days(manifests: DataFrame, segments: DataFrame, catalog: DataF
     One scan and one rollup: each play request is paired with the days its text holds,
     so the result equals the union of the single-day rollups.
     """
+    return playbacks_from_counts(manifests, segment_counts(segments), catalog, days)
+
+
+def playbacks_from_counts(manifests: DataFrame, counts: DataFrame, catalog: DataFrame,
+                          days: list[str]) -> DataFrame:
+    """:func:`playbacks_for_days` from chunk counts per session id."""
     tagged = (manifests.withColumn("_days", days_held(F.col("datetime"), days))
               .where(F.size("_days") > 0)
               .select(F.explode("_days").alias("day"), *manifests.columns))
-    out = rollup(tagged, segment_counts(segments), catalog, leading_keys=["day"])
+    out = rollup(tagged, counts, catalog, leading_keys=["day"])
     return out.withColumn("day", F.to_date("day"))

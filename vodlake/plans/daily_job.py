@@ -31,7 +31,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vodlake.functions.dates import day_list, holds_day_strict, run_dates
 from vodlake.operators import catalog, rollup
-from vodlake.plans.store import MULTI_DAY, PlaybackStore, committed, list_dirs, path_exists
+from vodlake.plans.store import (MULTI_DAY, PlaybackStore, committed, count_sessions, list_dirs,
+                                 path_exists)
 from vodlake.schemas import (CATALOG_COLUMNS, CATALOG_ROWS, MANIFESTS, PLAYBACKS, RUN_SUMMARY,
                              SEGMENTS)
 
@@ -133,17 +134,17 @@ class DailyJob:
                              .alias("removed")) \
             .where(~holds_day_strict(F.col("datetime"), purge_day)) \
             .write.mode("overwrite").parquet(self._staged(run_date, "segments"))
-        segments_after = segments.where(~F.col("day_key").isin(*keys_r)).unionByName(
-            self._read_staged(run_date, "segments", _STAGED_SEGMENTS))
+        purged = count_sessions(self._read_staged(run_date, "segments", _STAGED_SEGMENTS))
+        kept_counts = st.session_counts_partitioned().where(~F.col("day_key").isin(*keys_r)) \
+                        .drop("day_key").unionByName(purged)
 
-        # (2) Orphan delete. The day's sessions are counted once against the purged segments
-        # of every date (one scan of the segment ids); the counts serve both the delete
-        # and the rollup in step (4).
+        # (2) Orphan delete. The day's sessions are counted once over every date, from the counts
+        # that the store keeps; only the purged partitions are counted anew. The result serves
+        # both the delete and the rollup in step (4).
         manifests = st.manifests_partitioned()
         man_affected = manifests.where(F.col("day_key").isin(*keys_p))
         day_rows = man_affected.where(holds_day_strict(F.col("datetime"), processed_day))
-        rollup.segment_counts(segments_after.select("manifestid", "datetime"),
-                              only_ids=day_rows) \
+        rollup.total_counts(kept_counts, only_ids=day_rows) \
             .write.mode("overwrite").parquet(self._staged(run_date, "day_counts"))
         day_counts = self._read_staged(run_date, "day_counts", _DAY_COUNTS)
         found = Observation("found")
@@ -182,9 +183,7 @@ class DailyJob:
             loaded = loaded.where(F.lit(False))
         n_loaded = _write_observed(loaded, self._staged(run_date, "catalog_batch"), "loaded")
         batch = self._read_staged(run_date, "catalog_batch", CATALOG_ROWS)
-        self._gathered |= {
-            "catalog_loaded": n_loaded,
-            "loaded_ids": catalog.loaded_content_ids(batch).first()["loaded_ids"]}
+        self._gathered["catalog_loaded"] = n_loaded
 
         # (4) Playbacks of the processed day: only the staged partitions can hold it.
         catalog_after = cat_live.unionByName(batch.select(*CATALOG_COLUMNS))
@@ -239,10 +238,10 @@ class DailyJob:
         summary_json(summary).coalesce(1).write.mode("overwrite") \
                              .parquet(self._run_log_path(run_date))
 
-    def _finish_staged(self, run_date: str) -> None:
+    def finish_staged(self, before: str = "9999-12-31") -> None:
         """Publish earlier dates that stopped between staging and publishing."""
-        for d in list_dirs(self.spark, self.store.path("_staging")):
-            if re.fullmatch(r"\d{4}-\d\d-\d\d", d) and d < run_date and not self.is_done(d) \
+        for d in sorted(list_dirs(self.spark, self.store.path("_staging"))):
+            if re.fullmatch(r"\d{4}-\d\d-\d\d", d) and d < before and not self.is_done(d) \
                     and committed(self.spark, self._staged(d, "summary")):
                 self._publish(*run_dates(d), time.time())
 
@@ -259,7 +258,7 @@ class DailyJob:
         self._gathered = {}
         try:
             self.store.finish_deletes()
-            self._finish_staged(d)
+            self.finish_staged(before=d)
             self._check_order(d)
             if not committed(self.spark, self._staged(d, "summary")):
                 self._stage(d, p, r)
@@ -269,6 +268,9 @@ class DailyJob:
             if "segments_purged" in self._gathered and not committed(
                     self.spark, self._staged(d, "summary")):
                 self.store.purge_segments(r)
+            if "catalog_loaded" in self._gathered:
+                self._gathered["loaded_ids"] = catalog.loaded_content_ids(self._read_staged(
+                    d, "catalog_batch", CATALOG_ROWS)).first()["loaded_ids"]
             failed = self.spark.createDataFrame(
                 [tuple({**dict.fromkeys(RUN_SUMMARY.fieldNames()), **self._gathered,
                         "run_date": _dt.date.fromisoformat(d),
@@ -307,6 +309,11 @@ class DailyJob:
         return results
 
 
+def publish_staged_runs(store: PlaybackStore) -> None:
+    """Complete the runs that stopped while publishing. Their results are all in the store."""
+    DailyJob(store, routes=None, docs={}).finish_staged()
+
+
 def summary_json(summary: DataFrame) -> DataFrame:
     """Adds ``summary_json``: the summary row as one JSON text, fields in order, NULLs kept."""
     fields = [F.col(n) for n in RUN_SUMMARY.fieldNames()]

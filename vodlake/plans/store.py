@@ -10,12 +10,19 @@ Layout below the store root:
     day rewrites two small partitions instead of the whole table. ``batch`` names the
     delivery that brought the rows (``merged`` once a delete has rewritten the day), so
     sending a delivery again replaces its rows instead of adding them twice.
+``session_counts/day_key=*/batch=*/``
+    Chunk requests counted per session and day. Each folder holds the counts of the segments
+    folder of the same name and is replaced together with it, so the counts follow deliveries
+    and deletes without counting other rows again.
 ``settled/manifests/``, ``settled/segments/``
     The days of each delivery that a delete has rewritten. Sent again, the delivery leaves
     these days alone: its rows are in ``merged`` already, without the deleted ones.
 ``title_catalog/batch=*/``
     The catalog: the initial load as ``batch=base`` and one batch per run that loaded
     titles, so an append can be repeated without adding rows twice.
+``refreshed_catalogs/<number>/batch=*/``
+    The catalog after a refresh, in the same form. The last complete one takes the place of
+    ``title_catalog``; earlier ones are no longer read.
 ``playbacks/day=*/``
     Daily playbacks; writing a day replaces that day's folder only.
 ``catalog_rejects/run_date=*/``, ``run_log/run_date=*/``, ``failed_runs/run_date=*/``
@@ -34,10 +41,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from vodlake.schemas import (CATALOG_COLUMNS, CATALOG_REJECTS, MANIFEST_COLUMNS, MANIFESTS,
                              PLAYBACK_COLUMNS, PLAYBACKS, SEGMENTS, TITLE_CATALOG)
+from vodlake.functions.dates import leading_date, run_dates
 from vodlake.session import workspace_dir
 from vodlake.sources.tables import Tables
 
@@ -47,6 +55,8 @@ BASE_BATCH = "base"
 MERGED_BATCH = "merged"
 
 _REQUESTS = {"manifests": MANIFESTS, "segments": SEGMENTS}
+SESSION_COUNTS = StructType([StructField("manifestid", StringType()), StructField("day", DateType()),
+                             StructField("segments", LongType())])
 _SETTLED = StructType([StructField("day_key", StringType()), StructField("batch", StringType())])
 
 _DATE_LIKE_ANYWHERE = r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}))"
@@ -62,6 +72,12 @@ def day_key(datetime_col: Column) -> Column:
             .otherwise(F.lit(NO_DAY)))
 
 
+def count_sessions(segments: DataFrame, *keys: str) -> DataFrame:
+    """Chunk requests per session id and leading date of their time (NULL if it has none)."""
+    return segments.groupBy("manifestid", leading_date(F.col("datetime")).alias("day"), *keys) \
+                   .agg(F.count(F.lit(1)).alias("segments"))
+
+
 def _with_partition(schema: StructType, name: str) -> StructType:
     return StructType([*schema.fields, StructField(name, StringType(), True)])
 
@@ -133,9 +149,13 @@ class PlaybackStore:
 
         Each (day, delivery) folder is replaced as a whole, so sending the same delivery
         again after a stop leaves one copy. Days of it that a delete has rewritten since stay
-        as they are. Run deliveries between daily runs.
+        as they are. Run deliveries between daily runs; one that stopped after it had computed its
+        results is completed first, as these replace whole days.
         """
+        from vodlake.plans.daily_job import publish_staged_runs
+
         self.finish_deletes()
+        publish_staged_runs(self)
         for name, df in (("manifests", manifests), ("segments", segments)):
             if df is None:
                 continue
@@ -143,12 +163,17 @@ class PlaybackStore:
             if path_exists(self.spark, self.path("settled", name)):
                 settled = self.spark.read.schema(_SETTLED).parquet(self.path("settled", name))
                 df = df.join(settled.where(F.col("batch") == batch), "day_key", "left_anti")
-            # Sorting within each task (no shuffle) keeps one open file per task at a time;
-            # a shuffle on the day would send a whole day to a single task.
-            (df.withColumn("batch", F.lit(batch))
-               .sortWithinPartitions("day_key")
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("day_key", "batch").parquet(self.path(name)))
+            self._write_delivery(name, df, batch)
+            if name == "segments":
+                self._write_delivery("session_counts", count_sessions(df, "day_key"), batch)
+
+    def _write_delivery(self, name: str, rows: DataFrame, batch: str) -> None:
+        # Sorting within each task (no shuffle) keeps one open file per task at a time;
+        # a shuffle on the day would send a whole day to a single task.
+        (rows.withColumn("batch", F.lit(batch))
+             .sortWithinPartitions("day_key")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day_key", "batch").parquet(self.path(name)))
 
     # ---- reading -------------------------------------------------------------------------
 
@@ -174,8 +199,24 @@ class PlaybackStore:
     def segments(self) -> DataFrame:
         return self.segments_partitioned().select("manifestid", "datetime")
 
+    def session_counts_partitioned(self) -> DataFrame:
+        """Kept chunk counts with their ``day_key``; a session and day can have several rows."""
+        return self._read_partitioned("session_counts", SESSION_COUNTS, "day_key", "batch") \
+                   .drop("batch")
+
+    def session_counts(self) -> DataFrame:
+        """Chunk requests stored per session id and day."""
+        return self.session_counts_partitioned().groupBy("manifestid", "day") \
+                   .agg(F.sum("segments").alias("segments"))
+
+    def _catalog(self) -> str:
+        """The folder of the current catalog, below the root."""
+        done = [int(n) for n in list_dirs(self.spark, self.path("refreshed_catalogs"))
+                if committed(self.spark, self.path("refreshed_catalogs", n, f"batch={BASE_BATCH}"))]
+        return f"refreshed_catalogs/{max(done)}" if done else "title_catalog"
+
     def title_catalog(self) -> DataFrame:
-        return self._read_partitioned("title_catalog", TITLE_CATALOG, "batch") \
+        return self._read_partitioned(self._catalog(), TITLE_CATALOG, "batch") \
                    .select(*CATALOG_COLUMNS)
 
     def playbacks(self) -> DataFrame:
@@ -208,14 +249,44 @@ class PlaybackStore:
             part = rows.where(F.col("day_key") == key).drop("day_key") \
                        .withColumn("batch", F.lit(MERGED_BATCH))
             # Static: a session set to dynamic overwrites would keep the old deliveries.
-            part.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-                .partitionBy("batch") \
-                .parquet(self.path(name, f"day_key={key}"))
+            parts = {name: part}
+            if name == "segments":
+                parts["session_counts"] = count_sessions(part, "batch")
+            for table, left in parts.items():
+                left.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+                    .partitionBy("batch") \
+                    .parquet(self.path(table, f"day_key={key}"))
 
     def write_catalog_batch(self, rows: DataFrame, batch: str) -> None:
         """Store ``rows`` as catalog batch ``batch``, replacing an earlier write of it."""
         rows.select(*CATALOG_COLUMNS).write.mode("overwrite") \
-            .parquet(self.path("title_catalog", f"batch={batch}"))
+            .parquet(self.path(self._catalog(), f"batch={batch}"))
+
+    def replace_catalog(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of the whole catalog and read them back, with any columns they have
+        besides the catalog's. Until they are written completely, the old catalog stays in force."""
+        numbers = [int(n) for n in list_dirs(self.spark, self.path("refreshed_catalogs"))]
+        path = self.path("refreshed_catalogs", str(max(numbers, default=0) + 1),
+                         f"batch={BASE_BATCH}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def refresh_catalog(self, routes: DataFrame, docs: DataFrame | dict[str, str]) -> DataFrame:
+        """Bring the stored catalog up to date with the documents of its titles.
+
+        ``docs`` gives the location of each bucket in object storage, or a table of documents. A title
+        that loads gets one new row; the rows of others stay as they are. Returns the new catalog
+        with the ``reject_reason`` of titles that did not load.
+        """
+        from vodlake.operators import catalog
+
+        old = self.title_catalog()
+        ids = old.select(F.col("contentid").alias("content_id")).distinct()
+        tried = self.path("_staging", f"refresh-{uuid.uuid4().hex}")
+        candidates = catalog.title_candidates(ids, routes, docs)
+        candidates.write.parquet(tried)  # each document is fetched once
+        return self.replace_catalog(catalog.refreshed_catalog(
+            old, self.spark.read.schema(candidates.schema).parquet(tried)))
 
     def write_playbacks(self, rows: DataFrame, day: str, mode: str = "overwrite") -> None:
         """Store the playbacks of ``day``, replacing whatever that day held; with
@@ -225,6 +296,15 @@ class PlaybackStore:
         rows.select(*PLAYBACK_COLUMNS).write.mode(mode) \
             .parquet(self.path("playbacks", f"day={day}"))
 
+    def replace_playback_days(self, rows: DataFrame, days: list[str], emptied: list[str]) -> None:
+        """Store the playbacks of several ``days`` at once, from rows tagged with ``day`` text. Other
+        days keep their files; ``emptied`` names the days without any rows."""
+        rows.where(F.col("day").isin(days)).select(*PLAYBACK_COLUMNS, "day") \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("day").parquet(self.path("playbacks"))
+        for day in emptied:
+            self.write_playbacks(rows.where(F.lit(False)), day)
+
     def write_rejects(self, rows: DataFrame, run_date: str) -> None:
         rows.select("requested_id", "reject_reason").write.mode("overwrite") \
             .parquet(self.path("catalog_rejects", f"run_date={run_date}"))
@@ -272,6 +352,12 @@ class PlaybackStore:
         keep(affected).write.parquet(f"{folder}/kept")
         return self._publish_delete(name, folder)
 
+    def purged_days(self) -> list[str]:
+        """The days whose segments were removed, by single purges and by daily runs."""
+        single = [d[:10] for d in list_dirs(self.spark, self.path("_deletes", "segments"))]
+        runs = [d.removeprefix("run=") for d in list_dirs(self.spark, self.path("run_log"))]
+        return sorted({*single, *(run_dates(d)[2] for d in runs)})
+
     def purge_segments(self, purge_day: str) -> int:
         """Remove the segments whose text holds ``purge_day``; returns the rows removed."""
         holds = F.coalesce(F.col("datetime").contains(purge_day), F.lit(False))
