@@ -1,6 +1,8 @@
 """The byte-context model against a plain one that looks every symbol up in dictionaries."""
 
+import glob
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -9,6 +11,7 @@ import pytest
 
 from vodlake.llm import context_model
 from vodlake.llm.context_model import END, START
+from vodlake.session import workspace_dir
 
 ORDER = 3
 SCHEMA = "doc_id long, text string, score string, slice int"
@@ -100,3 +103,15 @@ def test_models_of_no_texts(spark, texts):
     assert (row.doc_id, row.n_tokens, row.n_known) == (1, 3, 0)
     assert row.score == pytest.approx(-10 * math.log10(255))
     assert context_model.score_texts(docs.where("false"), model).count() == 0
+
+
+def test_stored_blocks_take_less_room_than_their_texts(spark):
+    rng = random.Random(8)
+    made = ["".join(rng.choice("abcdefgh ") for _ in range(20_000)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(made)], SCHEMA).coalesce(1)
+    model = context_model.train_context_model(docs)
+    folders = f"{workspace_dir(spark).removeprefix('file:')}/llm/text-blocks-*"
+    earlier = set(glob.glob(folders))
+    assert context_model.score_texts(docs, model).count() == len(made)
+    folder, = set(glob.glob(folders)) - earlier
+    assert sum(map(os.path.getsize, glob.glob(f"{folder}/*.parquet"))) < sum(map(len, made))

@@ -8,7 +8,8 @@ than the longest count a symbol once for each longer context it was seen in.
 No machine holds the whole trie. It is cut into slices by the two bytes before a symbol, so that all
 contexts of two bytes or more lie whole in one slice; shorter ones are few and go to every task.
 Texts are scored in blocks: a block asks every slice about its different contexts and words once, and
-adds up the answers. Word counts for a plain unigram score travel the same way.
+adds up the answers. Word counts for a plain unigram score travel the same way. Whatever is stored or
+shuffled is compressed first: sorted contexts as their differences take a fraction of their size.
 
 Texts are modelled with A-Z in lower case and one space between words. NULL counts as empty.
 """
@@ -16,13 +17,14 @@ Texts are modelled with A-Z in lower case and one space between words. NULL coun
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +33,8 @@ from vodlake.llm.slices import mix, slice_count
 from vodlake.llm.storage import stored
 
 ORDER = 5                 # bytes in the longest context
-BLOCK_BYTES = 2 << 20     # text scored together
-WINDOW_BYTES = 1 << 18    # text whose contexts are sorted at once
+BLOCK_BYTES = 4 << 20     # text scored together
+WINDOW_BYTES = 1 << 18    # text whose contexts are put together at once
 TASK_GRAMS = 1 << 20      # contexts counted by one task before it passes them on
 TASK_WORDS = 150_000      # words likewise
 SLICE_BYTES = 32 << 20    # training text per slice
@@ -58,9 +60,35 @@ class ContextModel:
     distinct_tokens: int
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """The words of a text, with A-Z in lower case."""
-    return (text or b"").lower().split()
+def plain(text: bytes | None) -> bytes:
+    """A text with A-Z in lower case and one space between words."""
+    return b" ".join((text or b"").lower().split())
+
+
+def squeeze(data: bytes | np.ndarray) -> bytes:
+    """Compress text or numbers. Bytes of equal weight in all numbers come to lie side by side."""
+    if isinstance(data, np.ndarray):
+        data = data.view(np.uint8).reshape(len(data), data.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(data: bytes) -> bytes:
+    return pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd",
+                         asbytes=True)
+
+
+def expand_numbers(data: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(expand(data), np.uint8).reshape(size, -1).T.copy().view(dtype).ravel()
+
+
+def squeeze_grams(found: np.ndarray) -> bytes:
+    """Compress different grams in order."""
+    return squeeze(np.diff(found, prepend=np.uint64(0)))
+
+
+def expand_grams(data: bytes) -> np.ndarray:
+    return np.cumsum(expand_numbers(data, np.uint64), dtype=np.uint64)
 
 
 def grams(texts: Iterable[bytes], order: int) -> Iterator[np.ndarray]:
@@ -112,26 +140,34 @@ def different(found: np.ndarray) -> np.ndarray:
     return found[np.r_[True, found[1:] != found[:-1]][:len(found)]]
 
 
+def all_grams(texts: list[bytes], order: int) -> pa.ChunkedArray:
+    return pa.chunked_array(map(pa.array, grams(texts, order)), pa.uint64())
+
+
 def different_grams(texts: list[bytes], order: int) -> np.ndarray:
     """The different contexts with a symbol in the texts, in order."""
-    found = different(np.concatenate([_NONE, *map(different, grams(texts, order))]))
+    found = np.sort(all_grams(texts, order).unique().to_numpy())
     return found[found & np.uint64(255) != START]
 
 
-def text_sums(texts: list[bytes], order: int, found: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each text, the sum of its grams' values. ``found`` holds them all in order."""
-    ends = np.cumsum([len(t) + 1 + order for t in texts]) - order
-    sums, at = np.zeros(len(texts) + 1), 0
-    for window in grams(texts, order):
-        by_gram = np.argsort(window)
-        window = window[by_gram]
-        first = np.flatnonzero(np.r_[True, window[1:] != window[:-1]])
-        place, known = find(found, window[first])  # start markers are not known
-        value = np.repeat(np.where(known, values[place], 0), np.diff(np.r_[first, len(window)]))
-        text = np.searchsorted(ends, np.arange(at, at + len(window)), side="right")
-        sums += np.bincount(text[by_gram], value, len(sums))
-        at += len(window)
-    return sums[:-1]
+def text_sums(texts: list[bytes], order: int,
+              values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each text, the sum of its grams' values. ``values`` gives those of all different ones in
+    order."""
+    coded = all_grams(texts, order).dictionary_encode()
+    found = coded.chunk(0).dictionary.to_numpy()
+    by_gram = np.argsort(found)
+    by_gram = by_gram[found[by_gram] & np.uint64(255) != START]  # start markers count nothing
+    value = np.zeros(len(found))
+    value[by_gram] = values(found[by_gram])
+    starts = np.cumsum([0, *(len(t) + 1 + order for t in texts[:-1])])
+    return np.add.reduceat(np.concatenate([value[c.indices.to_numpy()] for c in coded.chunks]),
+                           starts)
+
+
+def split_words(texts: list[bytes]) -> pa.ListArray:
+    """The words of each text; a text without words has one that is empty."""
+    return pc.split_pattern(pa.array(texts, pa.binary()), " ")
 
 
 def gram_slices(found: np.ndarray, slices: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -146,7 +182,7 @@ def gram_slices(found: np.ndarray, slices: int) -> Iterator[tuple[int, np.ndarra
 def word_slices(words: Iterable[bytes], slices: int) -> Iterator[tuple[int, list[bytes]]]:
     """The words of each slice. Their slices are numbered after those of the grams."""
     parts: dict[int, list[bytes]] = {}
-    for word in words:
+    for word in filter(None, words):
         parts.setdefault(slices + crc32(word) % slices, []).append(word)
     yield from parts.items()
 
@@ -177,20 +213,23 @@ def train_context_model(docs: DataFrame, text: str = "text", order: int = ORDER)
 
         def grams_out() -> pa.RecordBatch:
             keys, numbers = tally.sums()
-            return _batch([(s, -1, keys[part].tobytes(), numbers[part].tobytes())
+            return _batch([(s, -1, squeeze_grams(keys[part]), squeeze(numbers[part]))
                            for s, part in gram_slices(keys, slices)])
 
         def words_out() -> pa.RecordBatch:
-            return _batch([(s, -1, b" ".join(part),
-                            np.array([words[w] for w in part], np.int64).tobytes())
+            return _batch([(s, -1, squeeze(b" ".join(part)),
+                            squeeze(np.array([words[w] for w in part], np.int64)))
                            for s, part in word_slices(words, slices)])
 
         for block in text_blocks((None, t.as_py()) for b in batches for t in b.column(0)):
             texts_seen += len(block)
-            for _, split in block:
-                words.update(split)
-            for found in grams([b" ".join(split) for _, split in block], order):
-                tally.add(*np.unique(found[found & np.uint64(255) != START], return_counts=True))
+            texts = [text for _, text in block]
+            found, times = split_words(texts).flatten().value_counts().flatten()
+            for word, n in zip(found.to_pylist(), times.to_pylist(), strict=True):
+                words[word] += n
+            found, times = all_grams(texts, order).value_counts().flatten()
+            real = found.to_numpy() & np.uint64(255) != START
+            tally.add(found.to_numpy()[real], times.to_numpy()[real])
             if tally.is_large():
                 yield grams_out()
                 tally = GramCounts()
@@ -199,24 +238,24 @@ def train_context_model(docs: DataFrame, text: str = "text", order: int = ORDER)
                 words.clear()
         yield grams_out()
         yield words_out()
-        yield _batch([(2 * slices, -1, b"", np.int64(texts_seen).tobytes())])
+        yield _batch([(2 * slices, -1, squeeze(b""), squeeze(np.array([texts_seen])))])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, parts in groupby(_rows(batches), key=lambda row: row[0]):
             if number < slices:
                 tally = GramCounts()
                 for _, _, found, times in parts:
-                    tally.add(np.frombuffer(found, np.uint64), np.frombuffer(times, np.int64))
+                    tally.add(expand_grams(found), expand_numbers(times, np.int64))
                 keys, numbers = tally.sums()
-                yield _batch([(number, -1, keys.tobytes(), numbers.tobytes())])
+                yield _batch([(number, -1, squeeze_grams(keys), squeeze(numbers))])
             else:
                 counts: Counter[bytes] = Counter()
                 for _, _, more, times in parts:
-                    for word, n in zip(more.split(b" "), np.frombuffer(times, np.int64).tolist(),
-                                       strict=True):
+                    for word, n in zip(expand(more).split(b" "),
+                                       expand_numbers(times, np.int64).tolist(), strict=True):
                         counts[word] += n
-                yield _batch([(number, -1, b" ".join(counts),
-                               np.array(list(counts.values()), np.int64).tobytes())])
+                yield _batch([(number, -1, squeeze(b" ".join(counts)),
+                               squeeze(np.array(list(counts.values()), np.int64)))])
 
     table = stored(texts.mapInArrow(count, _RECORD).repartition(slices, "slice")
                    .sortWithinPartitions("slice").mapInArrow(add, _RECORD), "context-model")
@@ -225,10 +264,10 @@ def train_context_model(docs: DataFrame, text: str = "text", order: int = ORDER)
         pairs, sums = np.zeros(1 << 16, np.int64), Counter()
         for number, _, keys, numbers in _rows(batches):
             if number < slices:
-                found = different(np.frombuffer(keys, np.uint64) & np.uint64(0xFFFFFF))
+                found = different(expand_grams(keys) & np.uint64(0xFFFFFF))
                 pairs += np.bincount((found & np.uint64(0xFFFF)).astype(int), minlength=1 << 16)
             else:
-                count = np.frombuffer(numbers, np.int64)
+                count = expand_numbers(numbers, np.int64)
                 sums[-1] += int(count.sum())  # the last slice holds the number of text ends
                 sums[-2] += int(np.count_nonzero(count))
                 sums[-3] += int(count.sum()) if number == 2 * slices else 0
@@ -249,11 +288,11 @@ def train_context_model(docs: DataFrame, text: str = "text", order: int = ORDER)
 
 
 def text_blocks(texts: Iterable[tuple[int | None, bytes | None]]
-                ) -> Iterator[list[tuple[int | None, list[bytes]]]]:
-    """Texts with their ids, split into words, in lists of about ``BLOCK_BYTES``."""
+                ) -> Iterator[list[tuple[int | None, bytes]]]:
+    """Texts with their ids, made plain, in lists of about ``BLOCK_BYTES``."""
     block, size = [], 0
     for own, text in texts:
-        block.append((own, words_of(text)))
+        block.append((own, plain(text)))
         size += len(text or b"") + 1
         if size >= BLOCK_BYTES:
             yield block
@@ -310,26 +349,26 @@ class ContextTrie:
 
     def log10(self, wanted: np.ndarray) -> np.ndarray:
         """The log probability of each gram's symbol after its context."""
-        result = np.zeros(len(wanted))
-        open_ = np.ones(len(wanted), bool)
+        result, rest = np.zeros(len(wanted)), np.arange(len(wanted))
         covered, excluded = np.zeros(len(wanted)), np.zeros(len(wanted))
         for i, level in enumerate(self.levels):
             if not len(level.grams):
                 continue
-            own = wanted & self._mask(len(self.levels) - 1 - i)
+            own = wanted[rest] & self._mask(len(self.levels) - 1 - i)
             at, known = find(level.contexts, own >> np.uint64(8))
             left = np.where(known, level.total[at] - covered, 0)
             symbols = np.where(known, level.symbols[at] - excluded, 0)
             gram, seen = find(level.grams, own)
-            hit, escape = open_ & seen, open_ & ~seen & (symbols > 0)
+            escape = ~seen & (symbols > 0)
             # Half an occurrence of every symbol is kept for those not seen.
-            result[hit] += np.log10((level.numbers[gram[hit]] - 0.5) / left[hit])
-            result[escape] += np.log10(0.5 * symbols[escape] / left[escape])
-            open_ &= ~seen
+            result[rest[seen]] += np.log10((level.numbers[gram[seen]] - 0.5) / left[seen])
+            result[rest[escape]] += np.log10(0.5 * symbols[escape] / left[escape])
+            # Only symbols not found yet go on to shorter contexts.
+            rest, at, known = rest[~seen], at[~seen], known[~seen]
             if i < len(self.levels) - 1:
                 covered = np.where(known, level.covered[at], 0)
             excluded = np.where(known, level.symbols[at], 0)
-        result[open_] -= np.log10(np.maximum(SYMBOLS - excluded[open_], 1))
+        result[rest] -= np.log10(np.maximum(SYMBOLS - excluded, 1))
         return result
 
 
@@ -344,37 +383,41 @@ def score_texts(docs: DataFrame, model: ContextModel, row_id: str = "doc_id",
     """
     slices, order, pairs = model.slices, model.order, model.pairs
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         rows = ((own.as_py(), t.as_py()) for b in batches for own, t in zip(*b.columns, strict=True))
         for number, block in enumerate(text_blocks(rows), number):
-            texts = [b" ".join(words) for _, words in block]
-            own = np.array([i for i, _ in block], np.int64)
-            yield _batch([(-1, number, b"\n".join(texts), own.tobytes())])
+            yield _batch([(-1, number, squeeze(b"\n".join(text for _, text in block)),
+                           squeeze(np.array([own for own, _ in block], np.int64)))])
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, number, joined, _ in _rows(batches):
+            texts = expand(joined).split(b"\n")
             found = different_grams(texts, order)
-            words = set().union(*(words for _, words in block))
-            yield _batch([(s, number, found[part].tobytes(), b"")
+            words = split_words(texts).flatten().unique().to_pylist()
+            yield _batch([(s, number, squeeze_grams(found[part]), b"")
                           for s, part in gram_slices(found, slices)]
-                         + [(s, number, b" ".join(part), b"")
+                         + [(s, number, squeeze(b" ".join(part)), b"")
                             for s, part in word_slices(words, slices)])
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in groupby(_rows(batches), key=lambda row: row[0]):
             trie, counts = None, {}
             for _, block, keys, numbers in rows:
-                numbers = np.frombuffer(numbers, np.int64)
+                keys = expand_grams(keys) if number < slices else expand(keys).split(b" ")
                 if block == -1:  # the model's own part comes first, if it has one
+                    numbers = expand_numbers(numbers, np.int64)
                     if number < slices:
-                        trie = ContextTrie(np.frombuffer(keys, np.uint64), numbers, pairs, order)
+                        trie = ContextTrie(keys, numbers, pairs, order)
                     else:
-                        counts = dict(zip(keys.split(b" "), numbers.tolist(), strict=True))
+                        counts = dict(zip(keys, numbers.tolist(), strict=True))
                     continue
                 if number < slices:
-                    trie = trie or ContextTrie(_NONE, numbers, pairs, order)
-                    found = trie.log10(np.frombuffer(keys, np.uint64)).astype(np.float32)
+                    trie = trie or ContextTrie(_NONE, np.array([], np.int64), pairs, order)
+                    found = trie.log10(keys).astype(np.float32)
                 else:
-                    found = np.array([counts.get(w, 0) for w in keys.split(b" ")], np.int64)
-                yield _batch([(number, block, b"", found.tobytes())])
+                    found = np.array([counts.get(w, 0) for w in keys], np.int64)
+                yield _batch([(number, block, b"", squeeze(found))])
 
     ends, tokens, distinct = model.texts, model.tokens, model.distinct_tokens
 
@@ -385,34 +428,44 @@ def score_texts(docs: DataFrame, model: ContextModel, row_id: str = "doc_id",
         for _, rows in groupby(_rows(batches), key=lambda row: row[1]):
             _, _, joined, own = next(rows)  # the text comes before all answers
             answers = {number: numbers for number, _, _, numbers in rows}
-            texts = joined.split(b"\n")
-            found = different_grams(texts, order)
-            logs = np.zeros(len(found))
-            for number, part in gram_slices(found, slices):
-                logs[part] = np.frombuffer(answers[number], np.float32)
-            score = text_sums(texts, order, found, logs)
-            split = [t.split() for t in texts]
-            counts = {}
-            for number, part in word_slices(set().union(*split), slices):
-                counts.update(zip(part, np.frombuffer(answers[number], np.int64).tolist(),
+            texts = expand(joined).split(b"\n")
+
+            def logs(found: np.ndarray) -> np.ndarray:
+                result = np.zeros(len(found))
+                for number, part in gram_slices(found, slices):
+                    result[part] = expand_numbers(answers[number], np.float32)
+                return result
+
+            score = text_sums(texts, order, logs)
+            split = split_words(texts)
+            coded = split.flatten().dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            counts = {b"": 0}
+            for number, part in word_slices(words, slices):
+                counts.update(zip(part, expand_numbers(answers[number], np.int64).tolist(),
                                   strict=True))
-            shares = dict(zip(counts, log_share(np.array(list(counts.values()))).tolist(),
-                              strict=True))
-            end = float(log_share(np.array(ends)))
+            count = np.array([counts[w] for w in words])
+            real = np.array([w != b"" for w in words])
+
+            def by_text(values: np.ndarray) -> np.ndarray:
+                return np.add.reduceat(values[coded.indices.to_numpy()],
+                                       split.offsets.to_numpy()[:-1])
+
             yield pa.record_batch(
-                [pa.array(np.frombuffer(own, np.int64)),
-                 pa.array([len(w) + 1 for w in split], pa.int64()),
-                 pa.array([sum(counts[x] > 0 for x in w) + (ends > 0) for w in split], pa.int64()),
-                 pa.array([sum(map(shares.__getitem__, w)) + end for w in split], pa.float64()),
+                [pa.array(expand_numbers(own, np.int64)),
+                 pa.array(by_text(real.astype(np.int64)) + 1),
+                 pa.array(by_text((count > 0).astype(np.int64)) + int(ends > 0)),
+                 pa.array(by_text(np.where(real, log_share(count), 0)) + log_share(np.array(ends))),
                  pa.array(score)],
                 names=["id", "n_tokens", "n_known", "base_score", "score"])
 
-    asked = stored(docs.select(F.col(row_id).cast("long"), F.col(text).cast("binary"))
-                   .where(F.col(row_id).isNotNull()).mapInArrow(ask, _RECORD), "text-blocks")
-    answers = (asked.where("slice >= 0").unionByName(model.table.where(f"slice < {2 * slices}"))
+    blocks = stored(docs.select(F.col(row_id).cast("long"), F.col(text).cast("binary"))
+                    .where(F.col(row_id).isNotNull()).mapInArrow(join, _RECORD), "text-blocks")
+    answers = (blocks.mapInArrow(ask, _RECORD)
+               .unionByName(model.table.where(f"slice < {2 * slices}"))
                .repartition(slices, "slice").sortWithinPartitions("slice", "block")
                .mapInArrow(answer, _RECORD))
-    scored = (asked.where("slice = -1").unionByName(answers)
+    scored = (blocks.unionByName(answers)
               .repartition(slices, "block").sortWithinPartitions("block", "slice")
               .mapInArrow(add_up, "id long, n_tokens long, n_known long, base_score double, "
                                   "score double"))
