@@ -2,6 +2,7 @@
 are made up for the tests."""
 
 import os
+import threading
 import time
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from vodlake.operators import rollup
+from vodlake.operators import catalog, rollup
 from vodlake.plans import restate
 from vodlake.plans.daily_job import DailyJob
 from vodlake.plans.store import PlaybackStore
@@ -201,3 +202,29 @@ def test_a_delivery_after_a_stopped_run_is_kept(spark, store, monkeypatch, stop)
     assert result.resumed and result.playbacks.count() == 1
     assert store.manifests().where("manifestid = 'late'").count() == 5
     assert store.manifests().count() == 9
+
+
+def test_tables_of_a_delivery_are_written_together(spark, monkeypatch):
+    write, all_started = PlaybackStore._write_delivery, threading.Barrier(3, timeout=60)
+
+    def write_once_all_started(*args):
+        all_started.wait()
+        write(*args)
+
+    monkeypatch.setattr(PlaybackStore, "_write_delivery", write_once_all_started)
+    made = PlaybackStore.in_workspace(spark, "together")
+    made.add_delivery(spark.createDataFrame([play("a", DAYS[0])], MANIFESTS),
+                      spark.createDataFrame([("a", DAYS[0])] * 2, SEGMENTS), "first")
+    assert (made.manifests().count(), made.segments().count()) == (1, 2)
+    assert [r.segments for r in made.session_counts().collect()] == [2]
+
+
+def test_documents_are_parsed_by_several_tasks(spark, store):
+    ids = [f"0000{i:02}11" for i in range(40)]
+    docs = spark.createDataFrame([("bucket", f"f/{i}/{i}.xml", document(i)) for i in ids],
+                                 "bucket string, object_key string, body binary").coalesce(1)
+    missing = spark.createDataFrame([(i,) for i in ids], "content_id string").coalesce(1)
+    found = catalog.title_candidates(missing, store.routes, docs) \
+        .select("title", "reject_reason", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.title, r.reject_reason) for r in found) == [(i, None) for i in ids]
+    assert len({r.task for r in found}) > 1
